@@ -394,3 +394,11 @@ STREAM_LATEST_SUMMARY_SQL = f"""select job, bucket, success, failure, success_pc
 from ({STATS_REFRESH_STREAM_SQL}) qualify row_number() over (partition by job order by bucket desc) = 1"""
 
 INGEST_STREAM_SQL = INGEST_INCREMENT_SQL
+
+STREAM_REJECTED_BUILDS_SQL = f"""with {_NEW_CTE}, {_PARSE_DETAILS_CTE},
+firsts as (select job, number, fetched_at as ff, detail_id as fd from dr where reason is null
+           qualify row_number() over (partition by job, number order by fetched_at, detail_id) = 1)
+select dr.detail_id, dr.job, dr.number, dr.fetched_at, dr.reason
+from dr join newb using (job, number) left join firsts using (job, number)
+where dr.reason is not null
+  and (ff is null or dr.fetched_at < ff or (dr.fetched_at = ff and dr.detail_id < fd))"""
