@@ -11,14 +11,23 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, under the session's checkpoint
     directory (``spark.checkpoint.dir``), which a cluster places on shared
     storage so every executor and a restarted driver can see it."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
-        )
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory.  When ``spark.checkpoint.dir`` is
+    unset, one is set under the SQL warehouse directory, which deployments
+    keep on shared storage as well."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        base = sc.getCheckpointDir()
+    return base
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
