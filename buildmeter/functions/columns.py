@@ -24,7 +24,9 @@ BRANCH_PARAMETER = "ZUUL_BRANCH"
 CHANGE_PARAMETER = "ZUUL_CHANGE"
 PIPELINE_PARAMETER = "ZUUL_PIPELINE"
 
-_NTZ_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: Column | str) -> Column:
@@ -40,7 +42,7 @@ def floor_div(n: Column | str, d: int) -> Column:
 def wall_clock(epoch_ms: Column | str, tz: Column | str) -> Column:
     """Local wall-clock time in zone ``tz`` of an epoch in milliseconds,
     floored to the whole second, as ``timestamp_ntz``."""
-    utc = F.timestamp_add("SECOND", floor_div(epoch_ms, 1000), _NTZ_EPOCH)
+    utc = F.timestamp_add("SECOND", floor_div(epoch_ms, 1000), _ntz_epoch())
     return F.convert_timezone(F.lit("UTC"), col(tz), utc)
 
 
