@@ -73,7 +73,11 @@ def hour_bucket(ts: Column | str) -> Column:
 BUCKET_WIDTHS = ("hour", "day")
 
 
-def bucket_start(ts: Column | str, width: str) -> Column:
+def bucket_start(ts: Column | str, width: str | Column) -> Column:
+    """Start of the hourly or daily bucket of ``ts``; ``width`` is ``"hour"``,
+    ``"day"`` or a column holding one of them per row."""
+    if isinstance(width, Column):
+        return F.when(width == F.lit("hour"), hour_bucket(ts)).otherwise(day_bucket(ts))
     if width == "day":
         return day_bucket(ts)
     if width == "hour":
@@ -81,13 +85,17 @@ def bucket_start(ts: Column | str, width: str) -> Column:
     raise ValueError(f"bucket width must be one of {BUCKET_WIDTHS}, not {width!r}")
 
 
-def bucket_step(width: str) -> Column:
+def bucket_step(width: str | Column) -> Column:
+    if isinstance(width, Column):
+        return F.when(width == F.lit("hour"), F.make_dt_interval(hours=F.lit(1))).otherwise(
+            F.make_dt_interval(days=F.lit(1))
+        )
     if width not in BUCKET_WIDTHS:
         raise ValueError(f"bucket width must be one of {BUCKET_WIDTHS}, not {width!r}")
     return F.expr(f"INTERVAL 1 {width.upper()}")
 
 
-def next_bucket_after(ts: Column | str, width: str) -> Column:
+def next_bucket_after(ts: Column | str, width: str | Column) -> Column:
     """The first bucket whose start lies strictly after ``ts``."""
     return bucket_start(ts, width) + bucket_step(width)
 

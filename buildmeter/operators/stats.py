@@ -167,7 +167,7 @@ def _finish_measures() -> list[Column]:
 def bucket_stats(
     builds: DataFrame,
     by: Sequence[str] = ("job",),
-    width: str = "day",
+    width: str | Column = "day",
     range_start: Column | None = None,
     on_unknown: str = "drop",
 ) -> DataFrame:
@@ -179,7 +179,10 @@ def bucket_stats(
     zoneless timestamp column or literal; buckets are kept when they start
     strictly after it.  It may reference a column of ``builds`` (for
     per-job report ranges), in which case it must be constant within a
-    group.  ``None`` keeps every bucket of the grid.
+    group.  ``None`` keeps every bucket of the grid.  ``width`` may also be
+    a column of ``builds`` that is constant within a group (it must then be
+    one of the ``by`` columns), so groups with different widths share one
+    pass.
 
     Output: the ``by`` columns, ``bucket`` and :data:`MEASURES`.
     """

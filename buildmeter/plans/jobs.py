@@ -190,7 +190,7 @@ def build_report(spark, tables_dir, as_of=DAILY_AS_OF):
     jobs = tables.ci_jobs(spark, tables_dir)
     builds = _store(spark, tables_dir)
     out = shared_work_dir(spark, "report")
-    collect.publish_tables(collect.report_datasets(builds, jobs, as_of), out)
+    collect.publish_report(builds, jobs, as_of, out)
     settings = collect.read_published(spark, out, "settings")
     summary = collect.read_published(spark, out, "latest_summary")
     return settings.join(summary, "job", "left").select(

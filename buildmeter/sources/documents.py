@@ -21,6 +21,13 @@ from buildmeter.schemas import DETAIL_PAYLOAD_DDL, LISTING_PAYLOAD_DDL
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 
+def _parsed_once(j: Column) -> Column:
+    """The parse result behind a generator, which keeps every row (the array
+    has exactly one element) but stops the optimizer from inlining the parse
+    into each filter or field that reads it, so every payload is parsed once."""
+    return F.explode(F.array(j))
+
+
 def _is_object(payload: Column, parsed: Column) -> Column:
     return (
         payload.isNotNull()
@@ -35,7 +42,7 @@ def parse_listings(docs: DataFrame) -> DataFrame:
     (``allBuilds`` when present, else ``builds``; entries without an integer
     number dropped)."""
     j = F.from_json(F.col("payload"), LISTING_PAYLOAD_DDL, _CORRUPT)
-    parsed = docs.select("listing_id", "job", "fetched_at", "payload", j.alias("_j"))
+    parsed = docs.select("listing_id", "job", "fetched_at", "payload", _parsed_once(j).alias("_j"))
     ok = _is_object(F.col("payload"), F.col("_j"))
     entries = F.when(ok, F.coalesce(F.col("_j.allBuilds"), F.col("_j.builds")))
     return parsed.select(
@@ -77,7 +84,7 @@ def parse_details(docs: DataFrame) -> DataFrame:
         "payload",
         F.length("payload").alias("payload_chars"),
         F.col("payload").isNull().alias("_null_payload"),
-        j.alias("_j"),
+        _parsed_once(j).alias("_j"),
     ).withColumn("parsed", _is_object(F.col("payload"), F.col("_j")))
     ok = F.col("parsed")
 
