@@ -232,3 +232,17 @@ def test_collection_is_idempotent(spark, docs, jobs):
         F.lit("2024-03-07 09:01:00").alias("end_time"), "duration_sec", F.col("node").alias("slave"), "queue",
     )
     assert ingest.collect_new_builds(listing, docs, stored, jobs).count() == 0
+
+
+def test_wrongly_typed_field_still_parses(spark):
+    # A well-formed document whose duration is text and whose building flag
+    # is a number, made up for the test.
+    doc = json.loads(json.dumps(BASE))
+    doc["duration"] = "60200"
+    doc["building"] = 3
+    rows = [(1, "demo", 1, FETCHED, json.dumps(doc)), (2, "demo", 2, FETCHED, "[1, 2]"), (3, "demo", 3, FETCHED, "")]
+    d = {r["detail_id"]: r for r in ingest.screened_details(spark.createDataFrame(rows, DOC_DDL)).collect()}
+    assert d[1]["parsed"] and d[1]["result"] == "SUCCESS"
+    assert d[1]["duration_ms"] is None and d[1]["reason"] == "unfinished"
+    assert d[1]["actions"] == 2
+    assert not d[2]["parsed"] and not d[3]["parsed"]
