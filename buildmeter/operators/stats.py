@@ -6,25 +6,24 @@ hourly or daily bucket on a gap-free grid that runs from the group's first
 build to its last build over *all* history, cut to the buckets that start
 strictly after the report range start.
 
-Plan shape, designed so the expensive part only touches in-range builds:
-
-* a narrow ``min``/``max`` aggregate of the bucket per group over all
-  history gives each group's grid span (partial aggregation, tiny output);
-* the measures are aggregated only over builds whose bucket survives the
-  range cut, in a single ``groupBy(group, bucket).agg(...)`` with map-side
-  partial aggregation.  The exact percentiles keep a value -> count map per
-  group, and durations are whole seconds, so a hot group's buffer is bounded
-  by its distinct durations rather than its build count;
-* the grid is ``explode(sequence(lo, hi, step))`` per group, bounded by the
-  report range, and is left-joined to the measures null-safely on the group
-  keys so a null node or project stays a group of its own.
+Plan shape, designed to read the build table once:
+
+* one ``groupBy(group, bucket).agg(...)`` over all history with map-side
+  partial aggregation; the exact percentiles are fed only in-range builds and
+  keep a value -> count map per group, and durations are whole seconds, so a
+  hot group's buffer is bounded by its distinct durations rather than its
+  build count;
+* a ``lag`` window per group over those bucket rows (never over builds)
+  finds each bucket's predecessor, and ``explode(sequence(...))`` fills the
+  empty buckets between them, so the grid needs no join and a null node or
+  project stays a group of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buildmeter.functions.columns import (
@@ -112,11 +111,12 @@ def with_buckets(builds: DataFrame) -> DataFrame:
     )
 
 
-def _measure_aggregates() -> list[Column]:
+def _measure_aggregates(in_range: Column | None = None) -> list[Column]:
     r = F.col("result")
     d = F.col("duration_sec")
     ok = r == F.lit("SUCCESS")
     ok_d = F.when(ok, d)
+    quantile_input = ok_d if in_range is None else F.when(ok & in_range, d)
     return [
         F.count_if(ok).alias("success"),
         F.count_if(r == F.lit("FAILURE")).alias("failure"),
@@ -127,7 +127,7 @@ def _measure_aggregates() -> list[Column]:
         F.count(d).alias("_dcnt"),
         F.sum(ok_d).alias("_ssum"),
         F.count(ok_d).alias("_scnt"),
-        F.percentile(ok_d, F.array(F.lit(0.5), F.lit(0.9))).alias("_sq"),
+        F.percentile(quantile_input, F.array(F.lit(0.5), F.lit(0.9))).alias("_sq"),
     ]
 
 
@@ -184,32 +184,54 @@ def bucket_stats(
     one of the ``by`` columns), so groups with different widths share one
     pass.
 
+    One pass over the builds: they are aggregated per group and bucket over
+    all history (the exact percentiles only for buckets in range).  A window
+    per group then gives every bucket its predecessor; the window sees
+    bucket-level rows only, at most one per bucket of the group's history.
+    Each bucket in range emits the empty buckets since its predecessor (but
+    not before the range) followed by itself, so the grid has no holes,
+    starts at the later of the group's first bucket and the first bucket in
+    range, and ends at the group's last bucket.
+
     Output: the ``by`` columns, ``bucket`` and :data:`MEASURES`.
     """
     by = list(by)
+    step = bucket_step(width)
     known = known_builds(builds, on_unknown)
-    cols = [*by, bucket_start("start_time", width).alias("bucket"), "result", "duration_sec"]
-    if range_start is not None:
-        cols.append(next_bucket_after(range_start, width).alias("_kept_from"))
-    b = known.select(*cols)
-
-    span_aggs = [F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi")]
-    if range_start is not None:
-        span_aggs.append(F.min("_kept_from").alias("_kept_from"))
-    span = b.groupBy(*by).agg(*span_aggs)
-    lo = F.col("_lo") if range_start is None else F.greatest(F.col("_lo"), F.col("_kept_from"))
-    grid = span.where(F.col("_hi") >= lo).select(
-        *by, F.explode(F.sequence(lo, F.col("_hi"), bucket_step(width))).alias("bucket")
+    kept_from = None if range_start is None else next_bucket_after(range_start, width)
+    b = known.select(
+        *by,
+        bucket_start("start_time", width).alias("bucket"),
+        "result",
+        "duration_sec",
+        (F.lit(True) if kept_from is None else kept_from <= bucket_start("start_time", width)).alias(
+            "_in_range"
+        ),
+        (F.lit(None).cast("timestamp_ntz") if kept_from is None else kept_from).alias("_kept_from"),
     )
-
-    in_range = b if range_start is None else b.where(F.col("bucket") >= F.col("_kept_from"))
-    agg = in_range.groupBy(*by, "bucket").agg(*_measure_aggregates())
-    renamed = {k: f"_by_{i}" for i, k in enumerate(by)}
-    agg = agg.withColumnsRenamed({**renamed, "bucket": "_bucket"})
-
-    cond = [grid[k].eqNullSafe(agg[renamed[k]]) for k in by] + [grid["bucket"] == agg["_bucket"]]
-    joined = grid.join(agg, on=cond, how="left")
-    return joined.select(*[grid[k] for k in by], grid["bucket"], *_finish_measures())
+    per_bucket = b.groupBy(*by, "bucket").agg(
+        *_measure_aggregates(F.col("_in_range")),
+        F.max("_in_range").alias("_in_range"),
+        F.min("_kept_from").alias("_kept_from"),
+    )
+    order = Window.partitionBy(*by).orderBy("bucket") if by else Window.orderBy("bucket")
+    with_prev = per_bucket.withColumn("_prev", F.lag("bucket").over(order)).where(F.col("_in_range"))
+    first = F.when(F.col("_prev").isNull(), F.col("bucket")).otherwise(
+        F.col("_prev") + step
+        if kept_from is None
+        else F.greatest(F.col("_prev") + step, F.col("_kept_from"))
+    )
+    grid = with_prev.withColumn("_at", F.explode(F.sequence(first, F.col("bucket"), step)))
+    here = F.col("_at") == F.col("bucket")
+    blanked = grid.select(
+        *by,
+        F.col("_at").alias("bucket"),
+        *[
+            F.when(here, F.col(c)).alias(c)
+            for c in ("success", "failure", "aborted", "_dmin", "_dmax", "_dsum", "_dcnt", "_ssum", "_scnt", "_sq")
+        ],
+    )
+    return blanked.select(*by, "bucket", *_finish_measures())
 
 
 def outcome_counts(builds: DataFrame, by: Sequence[str] = ("job",), width: str = "day") -> DataFrame:
