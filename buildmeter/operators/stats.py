@@ -78,6 +78,17 @@ def unknown_results(builds: DataFrame) -> DataFrame:
     return builds.where(~is_known_result())
 
 
+def unknown_result_counts(builds: DataFrame) -> DataFrame:
+    """Per job, day and result, how many builds carry a result the
+    statistics leave out; builds without a readable start time fall in a
+    null day."""
+    return (
+        unknown_results(builds)
+        .groupBy("job", day_bucket("start_time").alias("bucket"), "result")
+        .agg(F.count(F.lit(1)).alias("builds"))
+    )
+
+
 def known_builds(builds: DataFrame, on_unknown: str = "drop") -> DataFrame:
     """Builds the statistics count: a known result and a start time.
 

@@ -142,6 +142,11 @@ def unknown_results(spark, tables_dir):
     return stats.unknown_results(b)
 
 
+def unknown_result_counts(spark, tables_dir):
+    """The validation backlog: builds per job, day and unknown result."""
+    return stats.unknown_result_counts(_store(spark, tables_dir, ("job", "number", "result", "start_time")))
+
+
 def bucketed_builds(spark, tables_dir):
     b = _store(spark, tables_dir, ("job", "number", "result", "start_time", "node"))
     return stats.with_buckets(stats.known_builds(b)).select(

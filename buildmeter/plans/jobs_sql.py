@@ -178,6 +178,10 @@ select job, number, start_time, coalesce(result = 'SUCCESS', false) as success,
 UNKNOWN_RESULTS_SQL = f"""with {STORE_BUILDS_CTE}
 select job, number, result, start_time, node from sb where not coalesce({_KNOWN}, false)"""
 
+UNKNOWN_RESULT_COUNTS_SQL = f"""with {STORE_BUILDS_CTE}
+select job, date_trunc('day', start_time)::timestamp as bucket, result, count(*) as builds
+from sb where not coalesce({_KNOWN}, false) group by all"""
+
 BUCKETED_BUILDS_SQL = f"""with {STORE_BUILDS_CTE}
 select job, number, node, start_time, date_trunc('day', start_time)::timestamp as day_bucket,
   date_trunc('hour', start_time)::timestamp as hour_bucket
