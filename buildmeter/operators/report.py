@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buildmeter.functions.columns import (
-    col,
     day_label,
     hour_label,
     range_start,
@@ -24,6 +23,22 @@ from buildmeter.operators.stats import latest_bucket
 SUMMARY_COLUMNS = ("success", "failure", "success_pct", "failure_pct")
 
 
+def for_keys(df: DataFrame, job: str | None = None, node: str | None = None, any_node: bool = True) -> DataFrame:
+    """Rows of one job and, unless ``any_node``, one node (``None`` selects
+    the builds that ran on no recorded node)."""
+    if job is not None:
+        df = df.where(F.col("job") == F.lit(job))
+    if not any_node:
+        df = df.where(F.col("node").eqNullSafe(F.lit(node)))
+    return df
+
+
+def chronological(stats: DataFrame, by: tuple[str, ...] = ("job",)) -> DataFrame:
+    """Bucket rows in time order within each group, for presentation; use it
+    last, on bucket-level results, since it is a global sort."""
+    return stats.orderBy(*by, "bucket")
+
+
 def latest_summary(stats: DataFrame) -> DataFrame:
     """Per job, counts and rates of the latest bucket in range (which may be
     an earlier day than the report time, and may hold zeros)."""
@@ -83,11 +98,3 @@ def report_tables(
         "duration_series": duration_series(stats),
         "node_duration_series": node_duration_series(node_stats),
     }
-
-
-def with_report_label(stats: DataFrame, width: str) -> DataFrame:
-    return stats.withColumn("bucket_width", F.lit(width))
-
-
-def settings_width(settings: DataFrame, width: str) -> DataFrame:
-    return settings.where(col("bucket_width") == F.lit(width))

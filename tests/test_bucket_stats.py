@@ -109,3 +109,12 @@ def test_tenths_rounds_exactly_half_to_even(spark, pairs):
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r[0] for r in df.select(tenths(F.col("n"), F.col("d"))).collect()]
     assert got == [_half_even_tenths(n, d) for n, d in pairs]
+
+
+def test_key_selection_and_time_order(spark, builds):
+    with_null = builds.withColumn("node", F.when(F.col("number") == 12, F.lit(None)).otherwise(F.col("node")))
+    stats_df = stats.bucket_stats(with_null, ["job", "node"], "day")
+    assert {r["node"] for r in report.for_keys(stats_df, golden.JOB, None, any_node=False).collect()} == {None}
+    assert report.for_keys(stats_df, "other").count() == 0
+    ordered = [r["bucket"] for r in report.chronological(report.for_keys(stats_df, node="b", any_node=False)).collect()]
+    assert ordered == sorted(ordered) and len(ordered) == 2
