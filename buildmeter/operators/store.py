@@ -37,16 +37,22 @@ def latest_lines(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) ->
     return picked.select(*KEY, *[F.col("_line")[c].alias(c) for c in rest], "lines")
 
 
-def store_builds(records: DataFrame, columns: Sequence[str] = BUILD_COLUMNS) -> DataFrame:
+def store_builds(
+    records: DataFrame, columns: Sequence[str] = BUILD_COLUMNS, one_line_per_build: bool = False
+) -> DataFrame:
     """The typed build table: one row per build, the later line winning,
-    times parsed as zoneless wall clock and ``slave`` renamed ``node``."""
+    times parsed as zoneless wall clock and ``slave`` renamed ``node``.
+
+    ``one_line_per_build`` skips the deduplication shuffle for stores known
+    to hold a single line per build (the Parquet store this library writes).
+    """
     needed = []
     for c in columns:
         if c == "node":
             needed.append("slave")
         elif c not in KEY:
             needed.append(c)
-    latest = latest_lines(records, [*KEY, "line_no", *needed])
+    latest = records if one_line_per_build else latest_lines(records, [*KEY, "line_no", *needed])
     return latest.select(
         *[(_RECORD_TO_BUILD[c]() if c in _RECORD_TO_BUILD else F.col(c)).alias(c) for c in columns]
     )
