@@ -17,27 +17,17 @@ from buildmeter.schemas import RECORD_COLUMNS, RECORD_DDL, ddl_schema
 from buildmeter.session import path_exists
 
 
-def superseded_path(store_path: str) -> str:
-    return f"{store_path.rstrip('/')}_superseded"
-
-
 def import_records(records: DataFrame, store_path: str) -> None:
     """Creates a store from existing record lines (for example the older
     collector's JSON-lines store).
 
     The store keeps one line per build, the one that counts (the largest
-    line number), with its line number; lines it supersedes are kept apart
-    under :func:`superseded_path`.  Appends never repeat a build, so readers
-    of the store need no deduplication.
+    line number), with its line number; the lines it supersedes stay in the
+    source records.  Appends never repeat a build, so readers of the store
+    need no deduplication.
     """
     winners = latest_lines(records.select(*RECORD_COLUMNS)).drop("lines")
     winners.select(*RECORD_COLUMNS).write.mode("errorifexists").partitionBy("job").parquet(store_path)
-    superseded = records.select(*RECORD_COLUMNS).join(
-        winners.select("job", "number", F.col("line_no").alias("_winning_line")), ["job", "number"]
-    ).where(F.col("line_no") != F.col("_winning_line"))
-    superseded.drop("_winning_line").write.mode("errorifexists").partitionBy("job").parquet(
-        superseded_path(store_path)
-    )
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
