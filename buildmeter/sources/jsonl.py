@@ -11,7 +11,7 @@ position in its file (block start, then row order within the split).
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def job_file_name(job: str) -> str:
+    """``<job>.json``.  Characters that file systems or Spark's reader treat
+    specially, such as ``/``, ``:`` and a leading ``_``, are percent-encoded."""
+    name = quote(job, safe="")
+    return f"{'%%%02X' % ord(name[0]) + name[1:] if name[:1] in ('_', '.') else name}.json"
+
+
 def write_jsonl_store(lines: DataFrame, path: str) -> list[str]:
     """Writes ``<path>/<job>.json`` per job from :func:`jsonl_lines` output and
     returns the file paths.  ``path`` must not exist yet."""
@@ -74,11 +81,12 @@ def write_jsonl_store(lines: DataFrame, path: str) -> list[str]:
             continue
         job = unquote(name[len("job="):])
         parts = [s.getPath() for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
-        target = jvm.org.apache.hadoop.fs.Path(root, f"{job}.json")
+        target = jvm.org.apache.hadoop.fs.Path(root, job_file_name(job))
         # All of a job's lines were written by one task, hence one part file.
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for job {job}, found {len(parts)}")
-        fs.rename(parts[0], target)
+        if not fs.rename(parts[0], target):
+            raise OSError(f"could not move the lines of job {job} to {target}; they are still in {staging}")
         written.append(target.toString())
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return written
@@ -96,7 +104,8 @@ def read_jsonl_store(spark: SparkSession, path: str) -> DataFrame:
     )
     positioned = raw.select(
         "*",
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1).alias("job"),
+        # Encoded twice: by this module for the file system, and by Spark for the metadata column.
+        F.url_decode(F.url_decode(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1))).alias("job"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
