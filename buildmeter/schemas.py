@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
+# Payloads are parsed as the value of ``d`` in ``{"d": payload, "end": 1}``.  A
+# variant keeps the JSON type of a value, so that wrong types can be told apart.
+
 # A build-server job listing: the full form lists every build under
 # ``allBuilds``; the recent form lists the newest builds under ``builds``.
-LISTING_PAYLOAD_DDL = (
-    "allBuilds array<struct<number:bigint>>, builds array<struct<number:bigint>>, "
-    "_corrupt_record string"
-)
+LISTING_PAYLOAD_DDL = "d struct<allBuilds:array<variant>, builds:array<variant>>, end int"
 
 # The fields of a build-detail document the collector reads.
 DETAIL_PAYLOAD_DDL = (
-    "result string, duration bigint, timestamp bigint, builtOn string, building boolean, "
-    "actions array<struct<parameters:array<struct<name:string,value:string>>>>, "
-    "_corrupt_record string"
+    "d struct<result:variant, duration:bigint, timestamp:bigint, builtOn:variant, building:boolean, "
+    "actions:array<struct<parameters:array<struct<name:string,value:string>>>>>, end int"
 )
+# The actions of a document as JSON texts, for lists that hold more than objects.
+ACTION_TEXTS_DDL = "d struct<actions:array<string>>, end int"
+ACTION_DDL = "parameters array<struct<name:string,value:string>>"
 
 # One line of the JSON-lines store, as the older collector writes it.
 JSONL_RECORD_DDL = (

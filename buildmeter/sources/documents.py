@@ -4,11 +4,10 @@ Documents arrive as JSON text in a ``payload`` column.  ``from_json`` with a
 narrow schema extracts only the fields the collector reads; unknown fields are
 skipped by the parser, so even megabyte-sized listings stay cheap.
 
-Whether a payload is "one JSON object" is decided by the parse itself: a
-syntax error, an HTML error page, truncated text or a non-object root sets
-the corrupt-record field.  A well-formed object with a wrongly typed field
-sets it too, so only for those rare rows a second, structural check
-(``json_object_keys``) runs; ``OR`` short-circuits for everything else.
+Whether a payload is "one JSON object" is decided by the same parse: the payload
+is put into a wrapper object as its first value, and only if it is a complete
+value does the parser reach the wrapper's last field.  A wrongly typed field of an
+object is null and leaves the others as they are.
 """
 
 from __future__ import annotations
@@ -16,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buildmeter.schemas import DETAIL_PAYLOAD_DDL, LISTING_PAYLOAD_DDL
+from buildmeter.schemas import ACTION_DDL, ACTION_TEXTS_DDL, DETAIL_PAYLOAD_DDL, LISTING_PAYLOAD_DDL
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+
+def _parse(payload: Column, ddl: str) -> Column:
+    wrapped = F.concat(F.lit('{"d":'), payload, F.lit(',"end":1}'))
+    return F.from_json(wrapped, ddl, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def _parsed_once(j: Column) -> Column:
@@ -28,12 +30,13 @@ def _parsed_once(j: Column) -> Column:
     return F.explode(F.array(j))
 
 
-def _is_object(payload: Column, parsed: Column) -> Column:
-    return (
-        payload.isNotNull()
-        & parsed.isNotNull()
-        & (parsed["_corrupt_record"].isNull() | F.json_object_keys(payload).isNotNull())
-    )
+def _is_object(parsed: Column) -> Column:
+    return F.coalesce(parsed["end"] == 1, F.lit(False)) & parsed["d"].isNotNull()
+
+
+def _typed(value: Column, kind: str) -> Column:
+    """The value of a variant if it has the JSON type ``kind``, else null."""
+    return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", kind))
 
 
 def parse_listings(docs: DataFrame) -> DataFrame:
@@ -41,18 +44,18 @@ def parse_listings(docs: DataFrame) -> DataFrame:
     ``allBuilds`` array) and ``numbers``, the build numbers it names
     (``allBuilds`` when present, else ``builds``; entries without an integer
     number dropped)."""
-    j = F.from_json(F.col("payload"), LISTING_PAYLOAD_DDL, _CORRUPT)
-    parsed = docs.select("listing_id", "job", "fetched_at", "payload", _parsed_once(j).alias("_j"))
-    ok = _is_object(F.col("payload"), F.col("_j"))
-    entries = F.when(ok, F.coalesce(F.col("_j.allBuilds"), F.col("_j.builds")))
+    j = _parse(F.col("payload"), LISTING_PAYLOAD_DDL)
+    parsed = docs.select("listing_id", "job", "fetched_at", _parsed_once(j).alias("_j"))
+    ok = _is_object(F.col("_j"))
+    entries = F.when(ok, F.coalesce(F.col("_j.d.allBuilds"), F.col("_j.d.builds")))
     return parsed.select(
         "listing_id",
         "job",
         "fetched_at",
         ok.alias("is_object"),
-        (ok & F.col("_j.allBuilds").isNotNull()).alias("full"),
-        (ok & F.col("_j.allBuilds").isNull() & F.col("_j.builds").isNotNull()).alias("recent"),
-        F.filter(F.transform(entries, lambda e: e["number"]), lambda n: n.isNotNull()).alias(
+        (ok & F.col("_j.d.allBuilds").isNotNull()).alias("full"),
+        (ok & F.col("_j.d.allBuilds").isNull() & F.col("_j.d.builds").isNotNull()).alias("recent"),
+        F.filter(F.transform(entries, lambda e: _typed(F.try_variant_get(e, "$.number", "variant"), "BIGINT")), lambda n: n.isNotNull()).alias(
             "numbers"
         ),
     )
@@ -75,7 +78,7 @@ def parse_details(docs: DataFrame) -> DataFrame:
     ``params``, the name/value list of the second action's parameters.
     Fields are null when the document does not parse.
     """
-    j = F.from_json(F.col("payload"), DETAIL_PAYLOAD_DDL, _CORRUPT)
+    j = _parse(F.col("payload"), DETAIL_PAYLOAD_DDL)
     parsed = docs.select(
         "detail_id",
         "job",
@@ -85,13 +88,17 @@ def parse_details(docs: DataFrame) -> DataFrame:
         F.length("payload").alias("payload_chars"),
         F.col("payload").isNull().alias("_null_payload"),
         _parsed_once(j).alias("_j"),
-    ).withColumn("parsed", _is_object(F.col("payload"), F.col("_j")))
+    ).withColumn("parsed", _is_object(F.col("_j")))
     ok = F.col("parsed")
 
     def field(name: str) -> Column:
-        return F.when(ok, F.col("_j")[name])
+        return F.when(ok, F.col("_j.d")[name])
 
+    # A list of actions that holds anything but objects is null in the first parse and read again as texts.
     actions = field("actions")
+    mixed = ok & actions.isNull() & F.contains("payload", F.lit('"actions"'))
+    texts = F.when(mixed, _parse(F.col("payload"), ACTION_TEXTS_DDL)["d"]["actions"])
+    second = F.from_json(F.try_element_at(texts, F.lit(2)), ACTION_DDL)["parameters"]
     return parsed.select(
         "detail_id",
         "job",
@@ -100,11 +107,11 @@ def parse_details(docs: DataFrame) -> DataFrame:
         "payload_chars",
         "_null_payload",
         "parsed",
-        field("result").alias("result"),
+        _typed(field("result"), "STRING").alias("result"),
         field("duration").alias("duration_ms"),
         field("timestamp").alias("start_ms"),
-        field("builtOn").alias("built_on"),
+        _typed(field("builtOn"), "STRING").alias("built_on"),
         field("building").alias("building"),
-        F.when(actions.isNotNull(), F.size(actions)).alias("actions"),
-        F.try_element_at(actions, F.lit(2))["parameters"].alias("params"),
+        F.when(actions.isNotNull(), F.size(actions)).when(texts.isNotNull(), F.size(texts)).alias("actions"),
+        F.when(actions.isNotNull(), F.try_element_at(actions, F.lit(2))["parameters"]).when(mixed, second).alias("params"),
     )
