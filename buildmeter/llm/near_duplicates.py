@@ -10,7 +10,7 @@ left out, and such pairs always meet under a common key.  At a similarity of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from buildmeter.session import saved
 
 CHUNKS, LANES = 16, 4
 MOST_DIFFERENT = 2 * CHUNKS - 1
+BLOCK_ROWS = 512
 _SEEDS = np.random.default_rng(11).integers(0, 2**64, (2, CHUNKS * LANES), dtype=np.uint64)
 # Symbols have 14 bits in lanes of 16: adding 14 ones sets the 15th bit of a lane unless it was zero.
 _ONES, _CARRIES = 0x3FFF3FFF3FFF3FFF, 0x4000400040004000
@@ -97,6 +98,63 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a long, b long")
 
 
+def in_blocks(rows: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Applies ``compare`` to every two blocks of rows with the same ``main``, and
+    to each block with itself.  A block has about ``BLOCK_ROWS`` rows at most."""
+    counts = rows.groupBy("main").agg(F.count("*").alias("n")).where("n > 1")
+    packs = saved(
+        rows.join(counts, "main")
+        .groupBy("main", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block"))
+        .agg(F.collect_list(F.struct(*rows.columns)).alias("rows")),
+        "blocks",
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for one, other in zip(batch["one"], batch["other"]):
+                first = pd.DataFrame(list(one))
+                yield compare(first, first if other is None else pd.DataFrame(list(other)))
+
+    own = packs.select(F.col("rows").alias("one"), F.lit(None).cast(packs.schema["rows"].dataType).alias("other"))
+    side = lambda name: packs.select("main", F.col("block").alias(f"{name}_block"), F.col("rows").alias(name))
+    pairs = side("one").join(side("other"), "main").where("one_block < other_block").select("one", "other")
+    return own.unionByName(pairs).mapInPandas(run, schema)
+
+
+def _nodes_with_close_partners(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+    """The rows that have a partner of another part at a signature distance that
+    similar sets may have."""
+    x, y = (np.stack(part["sig"].to_numpy()).astype(np.int64).view(np.uint16) for part in (one, other))
+    apart = np.zeros((len(x), len(y)), np.uint8)
+    for i in range(x.shape[1]):
+        apart += x[:, i, None] != y[:, i]
+    close = (apart <= MOST_DIFFERENT) & (one["part"].to_numpy()[:, None] != other["part"].to_numpy())
+    return pd.concat([one[close.any(axis=1)], other[close.any(axis=0)]])[["main", "node", "part"]]
+
+
+def _links_between_parts(one: pd.DataFrame, other: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """One link for every two parts with similar sets.  Common shingles are
+    counted by multiplying incidence matrices, some columns at a time."""
+    sets = [shingle_codes(t, words) for part in (one, other) for t in part["text"]]
+    sizes = np.array([len(s) for s in sets])
+    found, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    row, place = np.repeat(np.arange(len(sets)), sizes)[place >= 0], place[place >= 0]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    common, n = np.zeros((len(one), len(other)), np.float32), len(one)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 8192):
+        a, b = np.searchsorted(place, (start, start + 8192))
+        held = np.zeros((len(sets), 8192), np.float32)
+        held[row[a:b], place[a:b] - start] = 1
+        common += held[:n] @ held[n:].T
+    union = sizes[:n, None] + sizes[n:] - common
+    parts = one["part"].to_numpy(), other["part"].to_numpy()
+    a, b = np.nonzero((100 * common >= percent * union) & (parts[0][:, None] != parts[1]))
+    _, first = np.unique(np.stack([parts[0][a], parts[1][b]], axis=1), axis=0, return_index=True)
+    return pd.DataFrame({"a": one["node"].to_numpy()[a[first]], "b": other["node"].to_numpy()[b[first]]})
+
+
 def _open_rows(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of keys whose nodes lie in several components: ``key``,
     ``node``, ``sig``, its component ``part`` and the key's largest, ``main``."""
@@ -117,9 +175,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
     Equal sets are one node.  The nodes under a common key are first compared
     with the smallest of them, then, where that leaves several components, with
-    a member drawn from the largest.  Only nodes that are still in different
-    components are compared pair by pair.  So a group of many near copies costs
-    a few comparisons per copy, and no link between components is missed.
+    a member drawn from the largest.  Nodes that are still in different
+    components are compared all with all, but in blocks: first their signatures,
+    then the full sets of those that have a close partner.  Pairs never become
+    rows, and no link between components is missed.
 
     A null or wordless text is linked with nothing.  Rows without ``doc_id``
     take part, but never name a component.  Other columns are ignored."""
@@ -155,16 +214,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     links = links.unionByName(saved(similar_pairs(second, texts, words, percent), "links"))
 
     open_rows = _open_rows(members, nodes, links)
-    one = open_rows.where("part != main").select("key", F.col("node").alias("a"), F.col("part").alias("part_a"), F.col("sig").alias("sig_a"))
-    other = open_rows.select("key", F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("sig").alias("sig_b"), "main")
-    third = (
-        one.join(other, "key")
-        .where((F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") > F.col("b"))) & close)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(first.unionByName(second), ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(saved(similar_pairs(third, texts, words, percent), "links"))
+    near = in_blocks(open_rows.select("main", "node", "part", "sig").distinct(), _nodes_with_close_partners, "main long, node long, part long")
+    suspects = saved(near.distinct().join(texts.select("node", "text"), "node"), "suspects")
+    compare = lambda one, other: _links_between_parts(one, other, words, percent)
+    links = links.unionByName(saved(in_blocks(suspects, compare, "a long, b long").distinct(), "links"))
     groups = connected_components(links)
 
     ids = nodes.select("node", "doc_id").join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("part"))
