@@ -52,7 +52,9 @@ def block_copies(sources: DataFrame, block_words: int, shard_blocks: int, seed:
 
     Every shard takes the whole part of its expected blocks of each source; the
     fractions are filled by multinomial draws.  Slot ``k`` of a source is the
-    block at place ``k`` of its permutation, in the second pass of another one."""
+    block at place ``k`` of its permutation, in the second pass of another one.
+    Slots come from a handful of rows, whose size tells Spark nothing: they are
+    dealt out before they are made, and callers save the result before a join."""
     wanted = (
         sources.where("source_size > 0")
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
@@ -81,6 +83,7 @@ def block_copies(sources: DataFrame, block_words: int, shard_blocks: int, seed:
         .withColumn("given", F.floor("share") + F.coalesce("count", F.lit(0)))
         .withColumn("first", F.coalesce(F.sum("given").over(before), F.lit(0)))
         .where("given > 0")
+        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "mix_id", "shard")
         .withColumn("slot", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("given") - 1)))
         .where(F.col("slot") < MOST_COPIES * F.col("blocks"))
     )
@@ -143,7 +146,7 @@ def mixed_words(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192
     repeat a ``doc_id`` are documents of their own, unless they are alike in
     source and size and have no words."""
     placed, sources = placed_documents(docs, seed)
-    copies = block_copies(sources, block_words, shard_blocks, seed)
+    copies = saved(block_copies(sources, block_words, shard_blocks, seed), "block-copies")
     block, start = F.col("block") * block_words, F.col("start")
     words = F.least(start + F.col("size"), block + block_words) - F.greatest(start, block)
     return (
@@ -160,7 +163,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 64, shard_blocks: int =
     before them.  A document taken whole keeps its exact text; one of which
     nothing is taken has no row.  ``n_chars``, if there, is counted anew."""
     placed, sources = placed_documents(docs, seed)
-    copies = block_copies(sources, block_words, shard_blocks, seed)
+    copies = saved(block_copies(sources, block_words, shard_blocks, seed), "block-copies")
     taken = (
         _with_copies(placed, copies, block_words)
         .groupBy("doc_id", "start")
