@@ -126,6 +126,11 @@ def node_failure_totals(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_
     return stats.range_totals(node_daily_stats(spark, tables_dir, as_of, range_hours))
 
 
+def node_hourly_failure_totals(spark, tables_dir, as_of=HOURLY_AS_OF, range_hours=HOURLY_RANGE_HOURS):
+    """Outcome totals per node over a short range, from its hourly buckets."""
+    return stats.range_totals(node_hourly_stats(spark, tables_dir, as_of, range_hours))
+
+
 def bucket_grid(spark, tables_dir):
     return stats.bucket_grid(_store(spark, tables_dir, ("job", "number", "result", "start_time")))
 

@@ -214,6 +214,11 @@ NODE_FAILURE_TOTALS_SQL = f"""with t as (select job, node, sum(success)::bigint
   from ({_NODE_DAILY}) group by all)
 select *, coalesce({_tenths('100 * failure', 'total')}, 0) as failure_pct from t"""
 
+NODE_HOURLY_FAILURE_TOTALS_SQL = f"""with t as (select job, node, sum(success)::bigint as success,
+  sum(failure)::bigint as failure, sum(aborted)::bigint as aborted, sum(total)::bigint as total
+  from ({NODE_HOURLY_STATS_SQL}) group by all)
+select *, coalesce({_tenths('100 * failure', 'total')}, 0) as failure_pct from t"""
+
 REPORT_SETTINGS_SQL = """
 select job, timestamp '2024-11-17 00:00:00' - range_hours * interval 1 hour as range_start,
   case when range_hours <= 24 then 'hour' else 'day' end as bucket_width,
