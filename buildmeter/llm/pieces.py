@@ -211,7 +211,8 @@ def _search(lattice: Lattice, chunks: np.ndarray, draws: list, seed: int) -> tup
         with np.errstate(divide="ignore"):
             mass = reached + np.log(others)
         scores = mass - np.log(np.exp(mass + bound) + rng.exponential(size=len(mass)))
-        for i in np.argsort(-scores, kind="stable")[: len(draws) + 1].tolist():
+        most = min(len(draws) + 1, len(scores))
+        for i in np.argpartition(-scores, most - 1)[:most].tolist():
             if others[i] > 0:
                 serial += 1
                 sealed = shut if i == 0 else frozenset([int(path[branch + i])])

@@ -13,7 +13,10 @@ import re
 import struct
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,7 @@ _ID_MAGIC, _TABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _CHECKSUMS = 0x80
 _NO_ID = np.iinfo(np.int64).min
+_WORDS_AT_ONCE = 500
 
 
 class WordEncoder:
@@ -43,6 +47,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.widths = np.ones(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.most_words = most_words
         self._forget()
 
@@ -57,23 +64,46 @@ class WordEncoder:
         flat = [w for part in words for w in part]
         new = [w for w in dict.fromkeys(flat) if w not in self.places]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            new.sort(key=_stands_alone)
+            ids, ends = self._encode_words(new)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            ends = np.cumsum([len(x) for x in found]) + self.starts[-1]
-            self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.uint32))
-            self.starts = np.append(self.starts, ends)
+            self.starts = np.append(self.starts, ends + self.starts[-1])
+            self.ids = np.append(self.ids, ids)
         at = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
         sizes = self.starts[at + 1] - self.starts[at]
         ends = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]
         return ids, ends[np.append(0, np.cumsum([len(w) for w in words]))]
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids end.
+
+        Words that follow a single space are encoded many at a time.  A token of
+        a byte-level vocabulary has a character per byte, which tells the words apart."""
+        joined = bisect_left(words, True, key=_stands_alone)
+        texts = ["".join(words[i : min(i + _WORDS_AT_ONCE, joined)]) for i in range(0, joined, _WORDS_AT_ONCE)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts + words[joined:], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        word_bytes = np.cumsum([len(w.encode("utf-8")) for w in words])
+        return ids, np.searchsorted(np.cumsum(self.widths[ids]), word_bytes) + 1
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, which later tasks find with its words."""
+    return WordEncoder(tokenizer_json)
+
 
 _LONE = re.compile(" ?[^ ]+")
 _SPACES = re.compile(r" \s|\s | $")
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
 
 
+def _stands_alone(word: str) -> bool:
+    """Whether a word's ids could change right after or before another word."""
+    return not word.startswith(" ") or word[1:2].isspace() or word[-1].isspace()
+
+
 def _words(text: str) -> list[str]:
     return _BETWEEN.split(text) if _SPACES.search(text) else _LONE.findall(text)
 
@@ -93,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     system.create_dir(root)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = WordEncoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
+        encoder, packer = word_encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
         system, root = _opened(folder)
         path, keys, entries, tokens, out = f"{root}/tokens-{uuid.uuid4().hex}.zst", [], [], 0, None
         for batch in batches:
