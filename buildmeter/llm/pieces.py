@@ -23,7 +23,7 @@ from buildmeter.llm.shingles import mixed
 _CHUNKS = re.compile("\n|▁*[^▁\n]+|▁+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SUB_BATCH_CHARS = 4_000_000
-_SHIFT = np.uint64(42)
+_SHIFT = np.uint64(44)
 
 
 class Vocabulary:
@@ -43,15 +43,19 @@ class Vocabulary:
         rare = weights.min() - 1.0
         norm = np.log(np.exp(weights).sum() + 256 * np.exp(rare))
         self.byte_score = sharpness * (rare - norm)
-        prefixes = [prefix_codes(self.text[i]) for i in whole]
-        codes = np.array([x[-1] for x in prefixes])
-        self.is_piece, self.is_start = np.zeros((2, 1 << 22), bool)
+        self.longest = max(map(len, self.text.values()))
+        self.is_piece, self.is_start = np.zeros((2, 1 << (64 - int(_SHIFT))), bool)
+        lengths = np.array([len(self.text[i]) for i in whole])
+        chars = np.array([self.text[i] for i in whole]).view(np.uint32).reshape(len(whole), -1)
+        codes = np.zeros(len(whole), np.uint64)
+        for n in range(self.longest):
+            longer = lengths > n
+            self.is_start[codes[longer] >> _SHIFT] = True
+            codes[longer] = mixed(codes[longer] * _BASE + chars[longer, n] + np.uint64(1))
         self.is_piece[codes >> _SHIFT] = True
-        self.is_start[np.concatenate([x[:-1] for x in prefixes]) >> _SHIFT] = True
         order = np.argsort(codes)
         self.codes, self.ids = codes[order], np.array(whole, np.int32)[order]
         self.scores = sharpness * (weights - norm)[order]
-        self.longest = max(map(len, self.text.values()))
         self.known = np.zeros(0x110000, bool)
         self.known[[ord(t) for t in self.text.values() if len(t) == 1]] = True
 
@@ -69,15 +73,6 @@ def vocabulary(model_proto: bytes, sharpness: float) -> Vocabulary:
     return Vocabulary(model_proto, sharpness)
 
 
-def prefix_codes(text: str) -> np.ndarray:
-    """Codes of a text's first character, first two, and so on."""
-    code, out = np.zeros(1, np.uint64), []
-    for char in text:
-        code = mixed(code * _BASE + np.uint64(ord(char) + 1))
-        out.append(code)
-    return np.concatenate(out)
-
-
 class Lattice:
     """The lattices of distinct chunks of text, side by side.
 
