@@ -12,6 +12,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,8 @@ class Vocabulary:
         self.is_piece[codes >> _SHIFT] = True
         order = np.argsort(codes)
         self.codes, self.ids = codes[order], np.array(whole, np.int32)[order]
+        bounds = np.searchsorted(self.codes >> _SHIFT, np.arange((1 << (64 - int(_SHIFT))) + 1, dtype=np.uint64))
+        self.bucket, self.fullest = np.minimum(bounds[:-1], len(whole) - 1).astype(np.int32), int(np.diff(bounds).max())
         self.scores = sharpness * (weights - norm)[order]
         self.known = np.zeros(0x110000, bool)
         self.known[[ord(t) for t in self.text.values() if len(t) == 1]] = True
@@ -62,6 +65,14 @@ class Vocabulary:
         self.bytes = dict(zip(self.byte_ids.tolist(), (bytes([i]) for i in range(256))))
         self.bytes |= {i: t.encode("utf-8") for i, t in self.text.items()}
 
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which codes are pieces, and the place of each of these."""
+        slot = self.bucket[codes >> _SHIFT]
+        for _ in range(self.fullest - 1):
+            slot = np.minimum(slot + (self.codes[slot] < codes), len(self.codes) - 1)
+        hit = self.codes[slot] == codes
+        return hit, slot[hit]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids.  ``▁`` stands for a space, so that
         character itself comes back as one."""
@@ -95,23 +106,26 @@ class Lattice:
         for n in range(1, vocab.longest + 1):
             code = mixed(code * _BASE + chars[at + n - 1] + np.uint64(1))
             maybe = np.flatnonzero(vocab.is_piece[code >> _SHIFT])
-            slot = np.minimum(np.searchsorted(vocab.codes, code[maybe]), len(vocab.codes) - 1)
-            hit = vocab.codes[slot] == code[maybe]
-            slot = slot[hit]
+            hit, slot = vocab.find(code[maybe])
             found.append((at[maybe[hit]], np.full(len(slot), n), vocab.ids[slot], vocab.scores[slot]))
             longer = np.flatnonzero(vocab.is_start[code >> _SHIFT] & (room[at] > n))
             at, code = at[longer], code[longer]
         source, length, piece, score = (np.concatenate(x) for x in zip(*found))
-        end_place, source = place[source] + length, vertex[source]
+        source = vertex[source]
         vertices = len(chars) + len(chunks)
-        order = np.argsort((end_place * vertices + source + length) * (vocab.longest + 1) + length)
+        # Edges are sorted by the place in the chunk where they end, then by vertex; they were found by length.
+        place_of = np.arange(vertices) - np.repeat(self.first, lengths + 1)
+        by_place = np.sort(place_of * vertices + np.arange(vertices)) % vertices
+        rank = np.empty(vertices, np.int64)
+        rank[by_place] = np.arange(vertices)
+        order = np.sort(rank[source + length] * len(source) + np.arange(len(source))) % len(source)
         self.source, self.piece, score = source[order], piece[order], score[order]
         self.target = self.source + length[order]
         begin = np.flatnonzero(np.diff(self.target, prepend=-1))
         of_vertex = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(order)))
         alpha, log_way = np.zeros(vertices), np.empty(len(order))
-        steps = np.append(np.flatnonzero(np.diff(end_place[order], prepend=-1)), len(order))
-        steps_begin = np.searchsorted(begin, steps)
+        steps_begin = np.append(np.flatnonzero(np.diff(place_of[self.target[begin]], prepend=-1)), len(begin))
+        steps = np.append(begin, len(order))[steps_begin]
         for (a, b), (c, d) in zip(zip(steps[:-1], steps[1:]), zip(steps_begin[:-1], steps_begin[1:])):
             log_way[a:b] = alpha[self.source[a:b]] + score[a:b]
             alpha[self.target[begin[c:d]]] = np.logaddexp.reduceat(log_way[a:b], begin[c:d] - a)
@@ -204,14 +218,13 @@ def _search(lattice: Lattice, chunks: np.ndarray, draws: list, seed: int) -> tup
         others[0] = sum(np.exp(lattice.log_share[e]) for e in lattice.into(lattice.target[path[branch]]) if e not in shut)
         reached = before + np.cumsum(own) - own
         with np.errstate(divide="ignore"):
-            mass = reached + np.log(others)
-        scores = mass - np.log(np.exp(mass + bound) + rng.exponential(size=len(mass)))
-        most = min(len(draws) + 1, len(scores))
-        for i in np.argpartition(-scores, most - 1)[:most].tolist():
+            delay = np.log(rng.exponential(size=len(others)) / others) - reached
+        most = min(len(draws) + 1, len(delay))
+        for i in np.argpartition(delay, most - 1)[:most].tolist():
             if others[i] > 0:
                 serial += 1
                 sealed = shut if i == 0 else frozenset([int(path[branch + i])])
-                heapq.heappush(heap, (-scores[i], serial, reached[i], (path, starts), branch + i, sealed))
+                heapq.heappush(heap, (np.logaddexp(bound, delay[i]), serial, reached[i], (path, starts), branch + i, sealed))
     return found, -heap[0][0] if heap else -np.inf
 
 
@@ -235,10 +248,11 @@ def sample_segmentations(keys: list[int], texts: list[str], vocab: Vocabulary, s
     parts = [_CHUNKS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
     counts = np.array([len(p) for p in parts])
     bounds = np.append(0, np.cumsum(counts))
-    chunks, distinct = pd.factorize(np.array([c for p in parts for c in p], dtype=object))
+    number = {chunk: i for i, chunk in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+    chunks = np.fromiter(map(number.__getitem__, chain.from_iterable(parts)), np.int64, bounds[-1])
     if not len(chunks):
         return [(row, 1, np.empty(0, np.int32), 0.0, 0.0) for row in range(len(texts))]
-    lattice = Lattice(list(distinct), vocab)
+    lattice = Lattice(list(number), vocab)
     row_seeds = mixed(np.array([(k ^ seed) & (2**64 - 1) for k in keys], np.uint64))
     place = np.arange(len(chunks)) - np.repeat(bounds[:-1], counts)
     seeds = mixed(np.repeat(row_seeds, counts) ^ (place.astype(np.uint64) * _BASE))
