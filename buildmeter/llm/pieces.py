@@ -23,7 +23,7 @@ from buildmeter.llm.shingles import mixed
 
 _CHUNKS = re.compile("\n|▁*[^▁\n]+|▁+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SUB_BATCH_CHARS = 500_000
+_SUB_BATCH_CHARS = 50_000
 _SHIFT = np.uint64(44)
 
 
