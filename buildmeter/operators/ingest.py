@@ -130,6 +130,14 @@ def distinct_documents(details: DataFrame) -> DataFrame:
     return details.dropDuplicates(["detail_id"])
 
 
+def first_run(parsed: DataFrame) -> DataFrame:
+    """Start and duration of each build seen finished, whatever triggered it,
+    from the document fetched first that has both."""
+    ran = parsed.where(F.col("parsed") & is_finished() & F.col("start_ms").isNotNull() & (F.col("duration_ms") > 0))
+    picked = ran.groupBy(*KEY).agg(F.min(F.struct("fetched_at", "detail_id", "start_ms", "duration_ms")).alias("_d"))
+    return picked.select(*KEY, "_d.start_ms", "_d.duration_ms")
+
+
 def earliest_admitted(screened: DataFrame) -> DataFrame:
     """Per build, the admitted document fetched first (ties: smallest
     ``detail_id``)."""

@@ -142,7 +142,7 @@ def _measure_aggregates(in_range: Column | None = None) -> list[Column]:
     ]
 
 
-def _quantile_minutes(q: Column) -> Column:
+def quantile_minutes(q: Column) -> Column:
     # An exact median or 90th percentile of whole seconds is a multiple of a
     # tenth of a second; rounding to tenths removes floating-point noise
     # before the exact conversion to minutes.
@@ -170,8 +170,8 @@ def _finish_measures() -> list[Column]:
         F.coalesce(tenths(F.col("_ssum"), F.col("_scnt") * F.lit(60)), zero_d).alias(
             "success_duration_min_avg"
         ),
-        F.coalesce(_quantile_minutes(F.col("_sq")[1]), zero_d).alias("success_duration_min_90th"),
-        F.coalesce(_quantile_minutes(F.col("_sq")[0]), zero_d).alias("success_duration_min_50th"),
+        F.coalesce(quantile_minutes(F.col("_sq")[1]), zero_d).alias("success_duration_min_90th"),
+        F.coalesce(quantile_minutes(F.col("_sq")[0]), zero_d).alias("success_duration_min_50th"),
     ]
 
 
@@ -287,8 +287,8 @@ def success_duration_quantiles(
     return b.groupBy(*by, "bucket").agg(
         F.count(F.lit(1)).alias("successes"),
         tenths(F.sum(d), F.count(d) * F.lit(60)).alias("success_duration_min_avg"),
-        _quantile_minutes(F.percentile(d, F.lit(0.5))).alias("success_duration_min_50th"),
-        _quantile_minutes(F.percentile(d, F.lit(0.9))).alias("success_duration_min_90th"),
+        quantile_minutes(F.percentile(d, F.lit(0.5))).alias("success_duration_min_50th"),
+        quantile_minutes(F.percentile(d, F.lit(0.9))).alias("success_duration_min_90th"),
     )
 
 

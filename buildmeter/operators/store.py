@@ -50,7 +50,7 @@ def store_builds(
     for c in columns:
         if c == "node":
             needed.append("slave")
-        elif c not in KEY:
+        elif c not in (*KEY, "line_no"):
             needed.append(c)
     latest = records if one_line_per_build else latest_lines(records, [*KEY, "line_no", *needed])
     return latest.select(

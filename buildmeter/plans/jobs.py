@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buildmeter.functions.columns import floor_div, ntz_literal, wall_clock
-from buildmeter.operators import ingest, report, stats, store
+from buildmeter.operators import history, ingest, report, stats, store
 from buildmeter.plans import collect
 from buildmeter.schemas import BUILD_COLUMNS
 from buildmeter.session import shared_work_dir
 from buildmeter.sources import jsonl, tables
+from buildmeter.sources.documents import parse_details
 from buildmeter.sources.store_table import append_builds as append_to_store
 from buildmeter.sources.store_table import import_records, read_store
 
@@ -163,6 +164,36 @@ def distinct_nodes(spark, tables_dir):
     return stats.distinct_nodes(_store(spark, tables_dir, ("job", "number", "node")))
 
 
+# -- questions about the history ----------------------------------------------
+
+
+def breakages(spark, tables_dir):
+    """Every spell of failures in a row per job, and what ended it."""
+    return history.breakages(_store(spark, tables_dir, ("job", "number", "result", "start_time", "end_time", "node")))
+
+
+def change_verdicts(spark, tables_dir):
+    """Per code change, how many jobs it passes or fails, and its rechecks."""
+    return history.change_verdicts(_store(spark, tables_dir, ("job", "number", "result", "change_id")))
+
+
+def range_comparison(spark, tables_dir, as_of=DAILY_AS_OF):
+    """Per job, the last 14 days against the 14 days before."""
+    b = _store(spark, tables_dir, ("job", "number", "result", "start_time", "duration_sec"))
+    return history.range_comparison(b, as_of)
+
+
+def server_load(spark, tables_dir, first_hour=DAILY_AS_OF, hours=DAILY_RANGE_HOURS):
+    """How many builds each build server ran at once, hour by hour."""
+    runs = ingest.first_run(parse_details(tables.detail_docs(spark, tables_dir)))
+    return history.server_load(runs, tables.ci_jobs(spark, tables_dir), first_hour, hours)
+
+
+def store_audit(spark, tables_dir):
+    """Stored fields that differ from the build's document."""
+    return history.store_audit(_store(spark, tables_dir, (*BUILD_COLUMNS, "line_no")), normalized_builds(spark, tables_dir))
+
+
 # -- report datasets ----------------------------------------------------------
 
 

@@ -411,3 +411,60 @@ select dr.detail_id, dr.job, dr.number, dr.fetched_at, dr.reason
 from dr join newb using (job, number) left join firsts using (job, number)
 where dr.reason is not null
   and (ff is null or dr.fetched_at < ff or (dr.fetched_at = ff and dr.detail_id < fd))"""
+
+# -- questions about the history ----------------------------------------------
+
+BREAKAGES_SQL = f"""with {STORE_BUILDS_CTE},
+r as (select *, count(*) filter (where result = 'SUCCESS') over (partition by job order by number) as spell
+      from sb where result in ('SUCCESS', 'FAILURE')),
+f as (select job, spell, min(number) as first_number, max(number) as last_number, arg_min(struct_pack(t := start_time), number).t as began_at,
+        count(*) as failures, count(distinct node) + max((node is null)::int) as nodes
+      from r where result = 'FAILURE' group by all)
+select f.job, first_number, last_number, began_at, failures, nodes, s.number as fixed_number, s.end_time as fixed_at
+from f left join r s on s.job = f.job and s.spell = f.spell + 1 and s.result = 'SUCCESS'"""
+
+CHANGE_VERDICTS_SQL = f"""with {STORE_BUILDS_CTE},
+j as (select change_id, job, count(*) as n, arg_max(result, number) as last, count(distinct result) as outcomes
+      from sb where result in ('SUCCESS', 'FAILURE') and change_id is not null group by all)
+select change_id, count(*) as jobs, sum(n)::bigint as builds, (sum(n) - count(*))::bigint as rechecks,
+  count(*) filter (where last = 'FAILURE') as failing_jobs, count(*) filter (where outcomes = 2) as flipped_jobs,
+  count(*) filter (where last = 'FAILURE') = 0 as passed
+from j group by change_id"""
+
+_HALVES = [("", "late"), ("_before", "not late")]
+RANGE_COMPARISON_SQL = f"""with {STORE_BUILDS_CTE},
+b as (select *, start_time >= timestamp '2024-11-04' as late from sb where result in ('SUCCESS', 'FAILURE')
+      and start_time >= timestamp '2024-10-21' and start_time < timestamp '2024-11-18'),
+c as (select job, {', '.join(f'''count(*) filter (where {half}) as total{s},
+        count(*) filter (where {half} and result = 'FAILURE') as f{s},
+        (10 * quantile_cont(duration_sec, 0.5) filter (where {half} and result = 'SUCCESS'))::bigint as m{s}''' for s, half in _HALVES)}
+      from b group by job),
+p as (select job, total, total_before, {', '.join(f'''{_tenths(f'100 * f{s}', f'total{s}')}::double as failure_pct{s},
+        {_tenths(f'm{s}', '600')}::double as success_duration_min_50th{s}''' for s, _ in _HALVES)} from c)
+select *, round(failure_pct - failure_pct_before, 1) as failure_pct_change,
+  round(success_duration_min_50th - success_duration_min_50th_before, 1) as success_duration_min_50th_change from p"""
+
+SERVER_LOAD_SQL = f"""with {_PARSE_DETAILS_CTE},
+runs as (select server_url, start_ms as b, start_ms + duration_ms as e from dd join ci_jobs using (job)
+         where parsed and result is not null and start_ms is not null and duration_ms > 0
+         qualify row_number() over (partition by job, number order by fetched_at, detail_id) = 1),
+hours as (select server_url, unnest(range(timestamp '2024-11-17', timestamp '2024-12-01', interval 1 hour)) as hour
+          from (select distinct server_url from ci_jobs)),
+h as (select *, epoch_ms(hour) as h0, epoch_ms(hour) + 3600000 as h1 from hours),
+o as (select h.server_url, hour, greatest(b, h0) as b, least(e, h1) as e, b >= h0 as began
+      from h join runs r on r.server_url = h.server_url and b < h1 and e > h0),
+n as (select x.server_url, x.hour, x.b, count(*) as running from (select distinct server_url, hour, b from o) x
+      join o y on y.server_url = x.server_url and y.hour = x.hour and y.b <= x.b and y.e > x.b group by all),
+peaks as (select server_url, hour, max(running) as peak from n group by all),
+sums as (select server_url, hour, count(*) filter (where began) as started, sum(e - b) / 3600000.0 as avg_running from o group by all)
+select server_url, hour, coalesce(started, 0) as started, coalesce(peak, 0) as peak, coalesce(avg_running, 0)::double as avg_running
+from hours left join peaks using (server_url, hour) left join sums using (server_url, hour)"""
+
+_AUDITED = ("project", "branch", "change_id", "change_url", "result", "start_time", "end_time", "duration_sec", "node", "queue")
+STORE_AUDIT_SQL = f"""with {STORE_BUILDS_CTE}, {NORMALIZED_CTE},
+last as (select job, number, max(line_no) as line_no from build_records group by all)
+""" + " union all ".join(
+    f"""select job, number, '{c}' as field, line_no, sb.{c}::varchar as stored, nb.{c}::varchar as landed
+from sb join nb using (job, number) join last using (job, number) where sb.{c} is distinct from nb.{c}"""
+    for c in _AUDITED
+)
