@@ -255,6 +255,22 @@ def collect_new_builds(
     return normalize(earliest_admitted(screened), jobs)
 
 
+def recover_skipped_builds(
+    listing_docs: DataFrame, detail_docs: DataFrame, records: DataFrame, jobs: DataFrame
+) -> DataFrame:
+    """New build records that :func:`collect_new_builds` misses because their
+    trigger parameters stand in another action than the second.
+
+    Parameters of all actions count here, the last one of a name winning.
+    Builds that an ordinary run collects are left to it."""
+    pending = pending_builds(listed_builds(listing_docs), records.select(*KEY), jobs)
+    usual = screened_details(detail_docs).join(pending, KEY, "left_semi").withColumnRenamed("admitted", "_usual")
+    every = with_trigger_parameters(usual.withColumn("params", F.col("all_params")))
+    screened = every.withColumn("admitted", rejection_reason().isNull())
+    collected = screened.where("_usual").select(*KEY).distinct()
+    return normalize(earliest_admitted(screened).join(collected, KEY, "left_anti"), jobs)
+
+
 def merge_builds(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored builds plus new ones, tagged with their ``source``.  The keys
     are disjoint by construction; a stored record is never replaced."""

@@ -13,7 +13,7 @@ the stored history ends at midnight of 2024-11-17, and documents landed up to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buildmeter.functions.columns import floor_div, ntz_literal, wall_clock
@@ -469,3 +469,48 @@ def collect_and_report(spark, tables_dir, as_of=COLLECTED_AS_OF):
         out,
     )
     return result.select("job", *STAT_COLUMNS, "bucket_width")
+
+
+def one_job_report(
+    spark,
+    tables_dir,
+    job="gate-orbit-integration",
+    as_of=COLLECTED_AS_OF,
+    range_hours=DAILY_RANGE_HOURS,
+    on_unknown="drop",
+):
+    """Collects one job's new builds, replaces its report, and returns its
+    statistics in time order, overall and per node."""
+    work = shared_work_dir(spark, "one-job")
+    import_records(report.for_keys(tables.build_records(spark, tables_dir), job), f"{work}/store")
+    collect.collect_and_report(
+        spark,
+        f"{work}/store",
+        tables.listing_docs(spark, tables_dir),
+        tables.detail_docs(spark, tables_dir),
+        tables.ci_jobs(spark, tables_dir).withColumn("range_hours", F.lit(range_hours)),
+        as_of,
+        work,
+        job,
+        on_unknown,
+    )
+    overall = collect.read_published(spark, f"{work}/reports", "stats").withColumn("node", F.lit(None).cast("string"))
+    per_node = collect.read_published(spark, f"{work}/reports", "node_stats")
+    both = overall.withColumn("scope", F.lit("job")).unionByName(per_node.withColumn("scope", F.lit("node")))
+    position = F.row_number().over(Window.partitionBy("scope", "node").orderBy("bucket")).cast("long")
+    series = both.select("scope", "node", "bucket", position.alias("position"), *stats.MEASURES)
+    return report.chronological(series, ("scope", "node"))
+
+
+def recover_skipped_builds(spark, tables_dir):
+    """Collects builds whose trigger parameters stand in an unusual action into
+    a copy of the store; returns the builds added."""
+    path = _working_store(spark, tables_dir)
+    records = read_store(spark, path)
+    new = ingest.recover_skipped_builds(
+        tables.listing_docs(spark, tables_dir),
+        tables.detail_docs(spark, tables_dir),
+        records,
+        tables.ci_jobs(spark, tables_dir),
+    )
+    return store.store_builds(append_to_store(new, records, path), one_line_per_build=True)

@@ -468,3 +468,24 @@ last as (select job, number, max(line_no) as line_no from build_records group by
 from sb join nb using (job, number) join last using (job, number) where sb.{c} is distinct from nb.{c}"""
     for c in _AUDITED
 )
+
+_ONE_JOB = "where job = 'gate-orbit-integration'"
+_ONE_JOB_CTE = (
+    f"{_INCREMENT_CTE}, {STORE_BUILDS_CTE.replace('sb as (', 'sb_stored as (')},\n"
+    f"sb as (select * from sb_stored {_ONE_JOB} union all select * from inc {_ONE_JOB})"
+)
+ONE_JOB_REPORT_SQL = f"""
+select 'job' as scope, null::varchar as node, * exclude (job), row_number() over (order by bucket) as position
+from ({stats_sql(("job",), "day", "2024-11-18 00:00:00", _ONE_JOB_CTE)})
+union all by name
+select 'node' as scope, * exclude (job), row_number() over (partition by node order by bucket) as position
+from ({stats_sql(("job", "node"), "day", "2024-11-18 00:00:00", _ONE_JOB_CTE)})"""
+
+_PARAMETERS_OF_ALL_ACTIONS_CTE = NORMALIZED_CTE.replace(
+    "case when json_type(pj, '$.actions[1].parameters') = 'ARRAY'\n"
+    "       then json_extract(pj, '$.actions[1].parameters[*]') end",
+    "json_extract(pj, '$.actions[*].parameters[*]')",
+)
+RECOVER_SKIPPED_BUILDS_SQL = f"""
+select * from (with {_NEW_CTE}, {_PARAMETERS_OF_ALL_ACTIONS_CTE} select nb.* from nb join newb using (job, number)) r
+where not exists (select 1 from ({INGEST_INCREMENT_SQL}) i where i.job = r.job and i.number = r.number)"""

@@ -74,8 +74,9 @@ def parse_details(docs: DataFrame) -> DataFrame:
     """Typed fields of build-detail documents, one row per landed row.
 
     Columns: ``detail_id, job, number, fetched_at, payload_chars, parsed,
-    result, duration_ms, start_ms, built_on, building, actions`` and
-    ``params``, the name/value list of the second action's parameters.
+    result, duration_ms, start_ms, built_on, building, actions``,
+    ``params``, the name/value list of the second action's parameters, and
+    ``all_params``, those of all actions in document order.
     Fields are null when the document does not parse.
     """
     j = _parse(F.col("payload"), DETAIL_PAYLOAD_DDL)
@@ -99,6 +100,7 @@ def parse_details(docs: DataFrame) -> DataFrame:
     mixed = ok & actions.isNull() & F.contains("payload", F.lit('"actions"'))
     texts = F.when(mixed, _parse(F.col("payload"), ACTION_TEXTS_DDL)["d"]["actions"])
     second = F.from_json(F.try_element_at(texts, F.lit(2)), ACTION_DDL)["parameters"]
+    lists = F.when(mixed, F.transform(texts, lambda t: F.from_json(t, ACTION_DDL)["parameters"])).otherwise(actions["parameters"])
     return parsed.select(
         "detail_id",
         "job",
@@ -114,4 +116,5 @@ def parse_details(docs: DataFrame) -> DataFrame:
         field("building").alias("building"),
         F.when(actions.isNotNull(), F.size(actions)).when(texts.isNotNull(), F.size(texts)).alias("actions"),
         F.when(actions.isNotNull(), F.try_element_at(actions, F.lit(2))["parameters"]).when(mixed, second).alias("params"),
+        F.flatten(F.filter(lists, lambda p: p.isNotNull())).alias("all_params"),
     )
