@@ -47,8 +47,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without later copies of runs of lines of 50 words or more."""
-    return line_runs.without_repeated_runs(read_table(spark, tables_dir, "documents"))
+    """Documents without later copies of lines of two words or more, and of whole
+    runs of lines of 50 words or more."""
+    return line_runs.without_repeated_runs(read_table(spark, tables_dir, "documents"), line_words=2)
 
 
 def near_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repeated runs of lines across documents: later copies are removed."""
+"""Repeated lines and runs of lines across documents: later copies are removed."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buildmeter.llm.repeats import run_names
+from buildmeter.session import saved
 
 
 def shortest_runs(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,8 +27,18 @@ def shortest_runs(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
     return runs[:, 0], runs[:, 1]
 
 
-def line_runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """The shortest runs of each document: ``doc_id``, ``name``, ``first_line``,
+def compared_runs(words: np.ndarray, least: int, line_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Single lines with at least ``line_least`` words, and the shortest runs that
+    hold a line with fewer.  A repeated run of other lines repeats each of them."""
+    single = np.flatnonzero(words >= line_least)
+    starts, ends = shortest_runs(words, least)
+    small = np.append(0, np.cumsum(words < line_least))
+    mixed = small[ends] > small[starts]
+    return np.concatenate([single, starts[mixed]]), np.concatenate([single + 1, ends[mixed]])
+
+
+def line_runs(docs: DataFrame, least_words: int, line_words: int) -> DataFrame:
+    """The compared runs of each document: ``doc_id``, ``name``, ``first_line``,
     ``end_line`` and ``again`` (an equal run stands earlier in the document)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -35,7 +46,7 @@ def line_runs(docs: DataFrame, least_words: int) -> DataFrame:
             found = []
             for doc, text in enumerate(batch["text"]):
                 lines = (text or "").split("\n")
-                starts, ends = shortest_runs(np.array([len(x.split()) for x in lines]), least_words)
+                starts, ends = compared_runs(np.array([len(x.split()) for x in lines]), least_words, line_words)
                 if len(starts):
                     codes = [xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines]
                     names = run_names(np.array(codes, np.uint64), starts, ends)
@@ -52,17 +63,21 @@ def line_runs(docs: DataFrame, least_words: int) -> DataFrame:
     )
 
 
-def without_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, least_words: int = 50, line_words: int | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without the lines of later
     copies, and ``removed_lines``.
 
     A line goes when it lies in a run of lines with at least ``least_words`` words
     that also stands earlier, in a document with a smaller ``doc_id`` or higher up
-    in the same one.  The first copy stays.  A null text comes back empty; rows
+    in the same one.  So does a single line with at least ``line_words`` words
+    (``least_words`` if not given); shorter ones, such as blank lines, closing
+    braces or headings of one word, go only with a run.  The first copy stays.  A null text comes back empty; rows
     without ``doc_id`` are not compared; rows repeating a ``doc_id`` are one
     document."""
-    runs = line_runs(docs.where("doc_id is not null"), least_words)
-    shared = runs.groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    line_words = least_words if line_words is None else line_words
+    runs = saved(line_runs(docs.where("doc_id is not null"), least_words, line_words), "line-runs")
+    # Saved, so that the join can split a very common line's rows over several tasks.
+    shared = saved(runs.groupBy("name").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "shared-runs")
     later = (
         runs.join(shared.drop("n"), "name")
         .where("again or doc_id > first_id")

@@ -8,6 +8,7 @@ import random
 import numpy as np
 
 from buildmeter.llm.exact_duplicates import exact_duplicate_groups, quotient_filters, repeated_fingerprints
+from buildmeter.llm.jobs import documents_without_repeated_lines
 from buildmeter.llm.line_runs import without_repeated_runs
 from buildmeter.llm.near_duplicates import near_duplicate_groups
 from buildmeter.llm.vectors import linked_vectors
@@ -115,6 +116,14 @@ def test_repeated_line_runs(spark):
         assert got[doc].text == "\n".join(x for i, x in enumerate(own) if i not in gone)
 
 
+def test_repeated_single_lines(spark, scratch_dir):
+    run = "\n".join(["Title", "", *("%d of many" % i + " word" * 20 for i in range(3))])
+    texts = ["Title\nall rights reserved\n\nfirst", "Title\nsecond\n\nall rights reserved\nall rights reserved", run, f"new line\n{run}"]
+    _docs(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in documents_without_repeated_lines(spark, scratch_dir).collect()}
+    assert got == {0: (texts[0], 0), 1: ("Title\nsecond\n", 2), 2: (run, 0), 3: ("new line", 5)}
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     for result in (exact_duplicate_groups(docs), near_duplicate_groups(docs), without_repeated_runs(docs)):
