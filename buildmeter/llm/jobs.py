@@ -27,7 +27,8 @@ def chat_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, and whether each
+    decodes to its text."""
     return pieces.encoded(read_table(spark, tables_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 

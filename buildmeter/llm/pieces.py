@@ -8,6 +8,7 @@ Gumbel-perturbed bound, and the set with the highest bound is opened next.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import re
 from collections.abc import Iterator
@@ -274,8 +275,9 @@ def sample_segmentations(keys: list[int], texts: list[str], vocab: Vocabulary, s
 def encoded(docs: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0, seed: int = 29) -> DataFrame:
     """Samples segmentations of ``docs(doc_id, text)`` without replacement: rows
     ``doc_id``, ``rank``, ``n_pieces``, ``log_probability``, ``log_inclusion``
-    (log of the chance to be among the samples, given the best path left out)
-    and ``ids``.
+    (log of the chance to be among the samples, given the best path left out),
+    ``ids``, ``decoded_sha256`` of the text that the ids spell, and ``restored``,
+    whether that is the document's text (null as empty).
 
     Draws depend on ``doc_id`` and text alone, not on partitions.  A text with
     fewer segmentations gives them all; an empty or null one has the empty one.
@@ -295,6 +297,12 @@ def encoded(docs: DataFrame, model_file: str, samples: int = 2, sharpness: float
                 found = sample_segmentations(
                     keys.iloc[rows].fillna(-1).tolist(), [texts[i] for i in rows], vocab, samples, seed
                 )
+                sums, same = [], []
+                for f in found:
+                    # Decoded here, where the vocabulary is loaded; a second pass would hold it and the ids twice.
+                    text = vocab.decode(f[2])
+                    sums.append(hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest())
+                    same.append(text == texts[rows[f[0]]])
                 yield pd.DataFrame(
                     {
                         "doc_id": keys.iloc[rows[[f[0] for f in found]]].array,
@@ -303,11 +311,15 @@ def encoded(docs: DataFrame, model_file: str, samples: int = 2, sharpness: float
                         "log_probability": [f[3] for f in found],
                         "log_inclusion": [f[4] for f in found],
                         "ids": [f[2] for f in found],
+                        "decoded_sha256": sums,
+                        "restored": same,
                     }
                 )
 
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, rank int, n_pieces long, log_probability double, log_inclusion double, ids array<int>"
+        run,
+        "doc_id long, rank int, n_pieces long, log_probability double, log_inclusion double, ids array<int>, "
+        "decoded_sha256 string, restored boolean",
     )
 
 
