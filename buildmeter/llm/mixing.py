@@ -157,18 +157,22 @@ def mixed_words(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192
     )
 
 
-def mixed_documents(docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192, seed: int = 17) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, block_words: int = 64, shard_blocks: int = 8192, seed: int = 17, key: str = "doc_id"
+) -> DataFrame:
     """The mix itself, in the columns of ``docs``: per document and pass a row
     with the words taken in that pass, in their order and with the white space
     before them.  A document taken whole keeps its exact text; one of which
-    nothing is taken has no row.  ``n_chars``, if there, is counted anew."""
-    placed, sources = placed_documents(docs, seed)
+    nothing is taken has no row.  ``n_chars``, if there, is counted anew.
+
+    ``key`` names a column that tells the rows apart: unique and never null."""
+    placed, sources = placed_documents(docs.withColumn("doc_id", F.col(key)), seed)
     copies = saved(block_copies(sources, block_words, shard_blocks, seed), "block-copies")
     taken = (
         _with_copies(placed, copies, block_words)
         .groupBy("doc_id", "start")
         .agg(F.array_sort(F.collect_list(F.struct("block", "copies"))).alias("blocks"))
-        .select("doc_id", F.col("start").alias("first_word"), F.col("blocks.copies").alias("copies"))
+        .select(F.col("doc_id").alias(key), F.col("start").alias("first_word"), F.col("blocks.copies").alias("copies"))
         .where(F.array_max("copies") > 0)
     )
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
@@ -176,7 +180,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 64, shard_blocks: int =
     part = F.array_join(F.filter(words, lambda w, i: F.element_at("copies", own(i)) >= F.col("turn")), "")
     mixed = (
         docs.where("text is not null")
-        .join(taken, "doc_id")
+        .join(taken, key)
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.array_max("copies").cast("int"))))
         .withColumn("text", F.when(F.array_min("copies") >= F.col("turn"), F.col("text")).otherwise(part))
     )

@@ -3,10 +3,15 @@
 Every stage takes the session, the documents its predecessor kept and the folder
 of tables.  ``run`` writes each stage's result to the session's shared folder, so
 a lost executor repeats part of one stage at most.
+
+Documents may repeat a ``doc_id`` or have none, so the stages tell rows apart by
+``row_key``, which the first one adds and the mix, where rows repeat, takes away.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +22,38 @@ from buildmeter.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = quality.fit_classifier(docs, read_table(spark, tables_dir, "labels"))
-    return _without_rejected(docs, quality.document_quality(docs, model, F.col("source"), F.col("lang")))
+    return _kept(docs, lambda rows: quality.document_quality(rows, model, F.col("source"), F.col("lang")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _without_rejected(docs, exact_duplicates.exact_duplicate_groups(docs))
+    return _kept(docs, exact_duplicates.exact_duplicate_groups)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return _without_rejected(docs, near_duplicates.near_duplicate_groups(docs))
+    return _kept(docs, near_duplicates.near_duplicate_groups)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(_keyed(docs), key="row_key").drop("row_key")
 
 
 def piece_encodings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return pieces.encoded(docs, jobs.tokenizer_file(jobs.PIECE_MODEL, None))
 
 
-def _without_rejected(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key``, saved so that every later read sees the same keys."""
+    if "row_key" in docs.columns:
+        return docs
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``decide`` keeps when ``row_key`` stands in for ``doc_id``."""
+    docs = _keyed(docs)
+    decisions = decide(docs.withColumn("doc_id", F.col("row_key")))
+    rejected = decisions.where("not kept").select(F.col("doc_id").alias("row_key"))
+    return docs.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 STAGES = [
