@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildmeter.llm import chat, exact_duplicates, line_runs, mixing, near_duplicates, pages, pieces, quality, token_files, vectors
+from buildmeter.llm import (
+    chat,
+    divergence,
+    exact_duplicates,
+    line_runs,
+    mixing,
+    near_duplicates,
+    nearest,
+    pages,
+    pieces,
+    quality,
+    resampling,
+    token_files,
+    vectors,
+)
 from buildmeter.sources.tables import read_table
 
 PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
@@ -74,3 +88,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents written to seekable token files, as read back from these."""
     return token_files.token_file_digest(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one, among all."""
+    return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A weighted draw of the tenth of all documents that most resembles ``benchmark``."""
+    return resampling.importance_ranks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
