@@ -76,8 +76,11 @@ def _kept_words(rows: DataFrame, least_documents: int) -> DataFrame:
         .select("lang", "text", F.col("copies.source").alias("sources"), F.col("copies.count").alias("counts"))
         .mapInPandas(_word_counts, "lang string, source string, term string, uses long, documents long")
     )
+    # One shuffle by word serves both groupings; its rows are sums over a task already.
     return (
-        counted.groupBy("lang", "term", "source").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
+        counted.repartition("lang", "term")
+        .groupBy("lang", "term", "source")
+        .agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
         .groupBy("lang", "term")
         .agg(F.sum("documents").alias("documents"), F.sum("uses").alias("lang_uses"), F.collect_list(F.struct("source", "uses")).alias("sources"))
         .where(F.col("documents") >= least_documents)
