@@ -9,9 +9,11 @@ duration) and the gating system triggered it (a non-empty pipeline
 parameter).  Skipped documents are not remembered, so their builds are
 considered again by the next run.
 
-Shuffles are keyed by the build key, which spreads evenly; documents are
-parsed before any shuffle so only narrow typed rows move.  The registered-job
-table is joined last, to the per-build rows; adaptive execution broadcasts it
+Shuffles are keyed by the build key, which spreads evenly.  A run joins the
+documents with the builds it is to collect before it parses them, so the rest is
+never parsed; over documents bucketed by build
+(:mod:`buildmeter.sources.landed_details`) that join moves no payloads.  The
+registered-job table is joined last, to the per-build rows; adaptive execution broadcasts it
 when its measured size allows and falls back to a sort-merge join otherwise.
 """
 
@@ -41,6 +43,25 @@ REJECT_UNFINISHED = "unfinished"
 REJECT_NO_QUEUE = "no_queue"
 
 
+# What a run keeps of a screened document.
+DOCUMENT_COLUMNS = (
+    *KEY,
+    "detail_id",
+    "fetched_at",
+    "parsed",
+    "admitted",
+    "reason",
+    "result",
+    "duration_ms",
+    "start_ms",
+    "built_on",
+    "project",
+    "branch",
+    "change_id",
+    "pipeline",
+)
+
+
 # -- listings -----------------------------------------------------------------
 
 
@@ -214,17 +235,22 @@ def pending_builds(listed: DataFrame, stored_keys: DataFrame, jobs: DataFrame) -
     return new_builds(listed, stored_keys).join(jobs.select("job"), "job", "left_semi")
 
 
-def pending_documents(screened: DataFrame, new: DataFrame) -> DataFrame:
+def attach_details(detail_docs: DataFrame, builds: DataFrame) -> DataFrame:
+    """Screened documents of ``builds``; only those are parsed."""
+    return screened_details(detail_docs.join(builds.select(*KEY), KEY, "left_semi"))
+
+
+def pending_documents(detail_docs: DataFrame, new: DataFrame) -> DataFrame:
     """Distinct documents of builds still to collect."""
-    return distinct_documents(screened.join(new.select(*KEY), KEY, "left_semi")).select(
+    return distinct_documents(attach_details(detail_docs, new)).select(
         *KEY, "detail_id", "fetched_at", "parsed"
     )
 
 
-def unfinished_builds(screened: DataFrame, new: DataFrame) -> DataFrame:
+def unfinished_builds(detail_docs: DataFrame, new: DataFrame) -> DataFrame:
     """New builds without an admitted document, with their document count,
     how many of those show a running build, and the latest fetch time."""
-    docs = distinct_documents(screened.join(new.select(*KEY), KEY, "left_semi"))
+    docs = distinct_documents(attach_details(detail_docs, new))
     running = F.col("parsed") & (F.col("result").isNull() | (F.col("duration_ms") == F.lit(0)))
     per_build = docs.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("documents"),
@@ -251,8 +277,7 @@ def collect_new_builds(
     """
     stored = records.select(*KEY)
     pending = pending_builds(listed_builds(listing_docs), stored, jobs)
-    screened = screened_details(detail_docs).join(pending, KEY, "left_semi")
-    return normalize(earliest_admitted(screened), jobs)
+    return normalize(earliest_admitted(attach_details(detail_docs, pending)), jobs)
 
 
 def recover_skipped_builds(
@@ -264,7 +289,7 @@ def recover_skipped_builds(
     Parameters of all actions count here, the last one of a name winning.
     Builds that an ordinary run collects are left to it."""
     pending = pending_builds(listed_builds(listing_docs), records.select(*KEY), jobs)
-    usual = screened_details(detail_docs).join(pending, KEY, "left_semi").withColumnRenamed("admitted", "_usual")
+    usual = attach_details(detail_docs, pending).withColumnRenamed("admitted", "_usual")
     every = with_trigger_parameters(usual.withColumn("params", F.col("all_params")))
     screened = every.withColumn("admitted", rejection_reason().isNull())
     collected = screened.where("_usual").select(*KEY).distinct()

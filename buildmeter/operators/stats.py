@@ -89,6 +89,20 @@ def unknown_result_counts(builds: DataFrame) -> DataFrame:
     )
 
 
+def checked_builds(builds: DataFrame) -> DataFrame:
+    """The same builds; reading the result of one that is unknown fails and names
+    the build."""
+    message = F.concat(
+        F.lit("unknown build result "),
+        F.coalesce(F.to_json(F.array(F.col("result"))), F.lit("null")),
+        F.lit(" for job "),
+        F.col("job"),
+        F.lit(" build "),
+        F.col("number").cast("string"),
+    )
+    return builds.withColumn("result", F.when(is_known_result(), F.col("result")).otherwise(F.raise_error(message).cast("string")))
+
+
 def known_builds(builds: DataFrame, on_unknown: str = "drop") -> DataFrame:
     """Builds the statistics count: a known result and a start time.
 
@@ -99,19 +113,7 @@ def known_builds(builds: DataFrame, on_unknown: str = "drop") -> DataFrame:
     if on_unknown not in ON_UNKNOWN:
         raise ValueError(f"on_unknown must be one of {ON_UNKNOWN}, not {on_unknown!r}")
     if on_unknown == "error":
-        checked = F.when(is_known_result(), F.col("result")).otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("unknown build result "),
-                    F.coalesce(F.to_json(F.array(F.col("result"))), F.lit("null")),
-                    F.lit(" for job "),
-                    F.col("job"),
-                    F.lit(" build "),
-                    F.col("number").cast("string"),
-                )
-            ).cast("string")
-        )
-        builds = builds.withColumn("result", checked)
+        builds = checked_builds(builds)
     return builds.where(is_known_result() & F.col("start_time").isNotNull())
 
 

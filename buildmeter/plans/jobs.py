@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from buildmeter.functions.columns import floor_div, ntz_literal, wall_clock
 from buildmeter.operators import history, ingest, report, stats, store
 from buildmeter.plans import collect
+from buildmeter.plans.publish import StoreLock
 from buildmeter.schemas import BUILD_COLUMNS
 from buildmeter.session import shared_work_dir
 from buildmeter.sources import jsonl, tables
@@ -48,29 +49,31 @@ def _store(spark: SparkSession, tables_dir: str, columns=BUILD_COLUMNS) -> DataF
 
 
 # -- statistics over the stored history ---------------------------------------
+# Builds with results that the statistics do not know are left out, or fail the
+# query with ``on_unknown="error"``.
 
 
-def _stats(spark, tables_dir, by, width, as_of, range_hours, extra=()):
+def _stats(spark, tables_dir, by, width, as_of, range_hours, extra=(), on_unknown="drop"):
     builds = _store(spark, tables_dir, ("job", "number", "result", "start_time", "duration_sec", *extra))
     start = None if range_hours is None else _range_start(as_of, range_hours)
-    return stats.bucket_stats(builds, by, width, start)
+    return stats.bucket_stats(builds, by, width, start, on_unknown)
 
 
-def overall_daily_stats(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RANGE_HOURS):
+def overall_daily_stats(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RANGE_HOURS, on_unknown="drop"):
     """Per job, gap-free daily counts, rates and durations over the range."""
-    return _stats(spark, tables_dir, ["job"], "day", as_of, range_hours)
+    return _stats(spark, tables_dir, ["job"], "day", as_of, range_hours, on_unknown=on_unknown)
 
 
-def overall_hourly_stats(spark, tables_dir, as_of=HOURLY_AS_OF, range_hours=HOURLY_RANGE_HOURS):
-    return _stats(spark, tables_dir, ["job"], "hour", as_of, range_hours)
+def overall_hourly_stats(spark, tables_dir, as_of=HOURLY_AS_OF, range_hours=HOURLY_RANGE_HOURS, on_unknown="drop"):
+    return _stats(spark, tables_dir, ["job"], "hour", as_of, range_hours, on_unknown=on_unknown)
 
 
-def node_daily_stats(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RANGE_HOURS):
-    return _stats(spark, tables_dir, ["job", "node"], "day", as_of, range_hours, ("node",))
+def node_daily_stats(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RANGE_HOURS, on_unknown="drop"):
+    return _stats(spark, tables_dir, ["job", "node"], "day", as_of, range_hours, ("node",), on_unknown=on_unknown)
 
 
-def node_hourly_stats(spark, tables_dir, as_of=HOURLY_AS_OF, range_hours=HOURLY_RANGE_HOURS):
-    return _stats(spark, tables_dir, ["job", "node"], "hour", as_of, range_hours, ("node",))
+def node_hourly_stats(spark, tables_dir, as_of=HOURLY_AS_OF, range_hours=HOURLY_RANGE_HOURS, on_unknown="drop"):
+    return _stats(spark, tables_dir, ["job", "node"], "hour", as_of, range_hours, ("node",), on_unknown=on_unknown)
 
 
 def queue_daily_stats(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RANGE_HOURS):
@@ -90,9 +93,9 @@ def fleet_daily_stats(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RA
     return _stats(spark, tables_dir, [], "day", as_of, range_hours)
 
 
-def full_history_daily_stats(spark, tables_dir):
+def full_history_daily_stats(spark, tables_dir, on_unknown="drop"):
     """Daily statistics over every job's whole history, for backfills."""
-    return _stats(spark, tables_dir, ["job"], "day", None, None)
+    return _stats(spark, tables_dir, ["job"], "day", None, None, on_unknown=on_unknown)
 
 
 def registry_stats(spark, tables_dir, as_of=DAILY_AS_OF):
@@ -143,9 +146,11 @@ def classified_builds(spark, tables_dir):
     )
 
 
-def unknown_results(spark, tables_dir):
+def unknown_results(spark, tables_dir, on_unknown="drop"):
+    """Stored builds with a result that the statistics leave out; with
+    ``on_unknown="error"`` the first one fails the query."""
     b = _store(spark, tables_dir, ("job", "number", "result", "start_time", "node"))
-    return stats.unknown_results(b)
+    return stats.unknown_results(b if on_unknown == "drop" else stats.checked_builds(b))
 
 
 def unknown_result_counts(spark, tables_dir):
@@ -298,6 +303,11 @@ def _screened(spark, tables_dir):
     return ingest.screened_details(tables.detail_docs(spark, tables_dir))
 
 
+def _documents(spark, tables_dir, condition):
+    """Distinct documents that meet a condition; copies of one meet it alike."""
+    return ingest.distinct_documents(_screened(spark, tables_dir).where(condition))
+
+
 def parsed_details(spark, tables_dir):
     d = ingest.distinct_documents(_screened(spark, tables_dir))
     return d.select(
@@ -316,7 +326,7 @@ def parsed_details(spark, tables_dir):
 
 
 def corrupt_details(spark, tables_dir):
-    d = ingest.distinct_documents(_screened(spark, tables_dir)).where(~F.col("parsed"))
+    d = _documents(spark, tables_dir, ~F.col("parsed"))
     return d.select(
         "detail_id",
         "job",
@@ -328,35 +338,33 @@ def corrupt_details(spark, tables_dir):
 
 
 def build_parameters(spark, tables_dir):
-    d = ingest.distinct_documents(_screened(spark, tables_dir)).where(F.col("parsed"))
+    d = _documents(spark, tables_dir, F.col("parsed"))
     return d.select("detail_id", F.posexplode("params").alias("pos", "p")).select(
         "detail_id", "pos", F.col("p.name").alias("name"), F.col("p.value").alias("value")
     )
 
 
 def trigger_parameters(spark, tables_dir):
-    d = ingest.distinct_documents(_screened(spark, tables_dir)).where(F.col("parsed"))
+    d = _documents(spark, tables_dir, F.col("parsed"))
     return d.select("detail_id", "job", "number", "project", "branch", "change_id", "pipeline")
 
 
 def finished_details(spark, tables_dir):
-    d = ingest.distinct_documents(_screened(spark, tables_dir))
-    return d.where(F.col("parsed") & ingest.is_finished()).select(
+    d = _documents(spark, tables_dir, F.col("parsed") & ingest.is_finished())
+    return d.select(
         "detail_id", "job", "number", "fetched_at", "result", "duration_ms"
     )
 
 
 def queue_triggered_details(spark, tables_dir):
-    d = ingest.distinct_documents(_screened(spark, tables_dir))
-    return d.where(F.col("parsed") & ingest.is_queue_triggered()).select(
+    d = _documents(spark, tables_dir, F.col("parsed") & ingest.is_queue_triggered())
+    return d.select(
         "detail_id", "job", "number", "pipeline"
     )
 
 
 def wall_clock_times(spark, tables_dir):
-    d = ingest.distinct_documents(_screened(spark, tables_dir)).where(
-        F.col("parsed") & F.col("start_ms").isNotNull()
-    )
+    d = _documents(spark, tables_dir, F.col("parsed") & F.col("start_ms").isNotNull())
     d = d.join(tables.ci_jobs(spark, tables_dir).select("job", "tz"), "job", "inner")
     return d.select(
         "detail_id",
@@ -390,11 +398,11 @@ def new_builds(spark, tables_dir):
 
 
 def pending_details(spark, tables_dir):
-    return ingest.pending_documents(_screened(spark, tables_dir), _new(spark, tables_dir))
+    return ingest.pending_documents(tables.detail_docs(spark, tables_dir), _new(spark, tables_dir))
 
 
 def unfinished_builds(spark, tables_dir):
-    return ingest.unfinished_builds(_screened(spark, tables_dir), _new(spark, tables_dir))
+    return ingest.unfinished_builds(tables.detail_docs(spark, tables_dir), _new(spark, tables_dir))
 
 
 def _increment(spark, tables_dir):
@@ -418,7 +426,7 @@ def ingest_summary(spark, tables_dir):
 
 def request_plan(spark, tables_dir):
     records = tables.build_records(spark, tables_dir)
-    unfinished = ingest.unfinished_builds(_screened(spark, tables_dir), _new(spark, tables_dir))
+    unfinished = ingest.unfinished_builds(tables.detail_docs(spark, tables_dir), _new(spark, tables_dir))
     return ingest.request_plan(tables.ci_jobs(spark, tables_dir), records, unfinished)
 
 
@@ -430,15 +438,17 @@ def _working_store(spark, tables_dir) -> str:
 
 
 def _append_run(spark, tables_dir):
+    """One collection into a copy of the store, its quarantine beside it."""
     path = _working_store(spark, tables_dir)
-    records = read_store(spark, path)
-    new = ingest.collect_new_builds(
-        tables.listing_docs(spark, tables_dir),
-        tables.detail_docs(spark, tables_dir),
-        records,
-        tables.ci_jobs(spark, tables_dir),
-    )
-    return append_to_store(new, records, path)
+    with StoreLock(spark, path):
+        return collect.collect_builds(
+            read_store(spark, path),
+            path,
+            tables.listing_docs(spark, tables_dir),
+            tables.detail_docs(spark, tables_dir),
+            tables.ci_jobs(spark, tables_dir),
+            f"{path}-runs",
+        )
 
 
 def append_builds(spark, tables_dir):

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from buildmeter.functions.columns import ntz_literal, range_start, tenths
 from buildmeter.operators import report, stats
 from buildmeter.operators.store import store_builds
+from buildmeter.plans import jobs
 from buildmeter.schemas import RECORD_DDL
+from support import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +97,22 @@ def test_unknown_results_drop_or_fail(spark):
         stats.bucket_stats(b, ["job"], "day", on_unknown="error").collect()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "overall_daily_stats",
+        "overall_hourly_stats",
+        "node_daily_stats",
+        "node_hourly_stats",
+        "full_history_daily_stats",
+        "unknown_results",
+    ],
+)
+def test_statistics_can_stop_at_unknown_results(spark, name):
+    with pytest.raises(Exception, match="unknown build result .* for job .* build [0-9]+"):
+        getattr(jobs, name)(spark, data_dir("sf0.001"), on_unknown="error").collect()
+
+
 def _half_even_tenths(n: int, d: int) -> float:
     q = Fraction(n, d) * 10
     fl = q.numerator // q.denominator

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from buildmeter.operators import ingest
 from buildmeter.operators.store import latest_lines, store_builds
+from buildmeter.plans.collect import collect_builds
+from buildmeter.plans.publish import read_published
 from buildmeter.schemas import RECORD_DDL
+from buildmeter.sources.store_table import read_store
 
 BASE = {
     "result": "SUCCESS",
@@ -246,3 +249,21 @@ def test_wrongly_typed_field_still_parses(spark):
     assert d[1]["duration_ms"] is None and d[1]["reason"] == "unfinished"
     assert d[1]["actions"] == 2
     assert not d[2]["parsed"] and not d[3]["parsed"]
+
+
+def test_a_run_writes_its_quarantine(spark, scratch_dir):
+    jobs = spark.createDataFrame([("j", "https://ci.example.test", "https://review.example.test/", "UTC", 24)], JOBS_DDL)
+    listing = spark.createDataFrame(
+        [(1, "j", FETCHED, json.dumps({"builds": [{"number": n} for n in range(1, 6)]}))],
+        "listing_id bigint, job string, fetched_at timestamp, payload string",
+    )
+    payloads = [_variant("base"), _variant("unfinished_null"), "<html>502</html>", _variant("no_pipeline"), None, _variant("short")]
+    docs = spark.createDataFrame([(n, "j", n, FETCHED, payload) for n, payload in enumerate(payloads, 1)], DOC_DDL)
+    store, runs = f"{scratch_dir}/store", f"{scratch_dir}/runs"
+    for added in ([1], []):
+        appended = collect_builds(read_store(spark, store), store, listing, docs, jobs, runs)
+        assert [r["number"] for r in appended.collect()] == added
+        quarantine = {r["number"]: r["reason"] for r in read_published(spark, runs, "quarantine").collect()}
+        assert quarantine == {2: "unfinished", 3: "corrupt", 4: "no_queue", 5: "corrupt"}  # 6 is not listed
+        counts = read_published(spark, runs, "ingest_counts").first()
+        assert (counts["stored"], counts["added"]) == (1 - len(added), len(added))

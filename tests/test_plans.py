@@ -8,7 +8,10 @@ import inspect
 import pytest
 import support
 
+from buildmeter.operators import ingest
 from buildmeter.plans import jobs
+from buildmeter.sources import tables
+from buildmeter.sources.landed_details import land_details
 
 READ_ONLY_JOBS = [
     n
@@ -42,3 +45,36 @@ def test_statistics_read_only_the_columns_they_use(spark):
 def test_detail_parsing_reads_only_the_document_columns(spark):
     plan = _plan(jobs.normalized_builds(spark, support.data_dir("sf0.001")))
     assert "payload" in plan and "PythonUDF" not in plan
+
+
+def test_only_documents_of_new_builds_are_parsed(spark):
+    plan = _plan(jobs.pending_details(spark, support.data_dir("sf0.001")))
+    assert plan.index("from_json") < plan.index("LeftSemi")  # printed from the top of the plan
+
+
+def test_bucketed_documents_are_joined_where_they_lie(spark):
+    path = support.data_dir("sf0.001")
+    docs = tables.detail_docs(spark, path)
+    for part in docs.randomSplit([0.5, 0.5], 1):
+        land_details(part, "landed_details", 8)
+    run = lambda landed: ingest.collect_new_builds(
+        tables.listing_docs(spark, path), landed, tables.build_records(spark, path), tables.ci_jobs(spark, path)
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(run(spark.table("landed_details")))
+        assert sorted(run(spark.table("landed_details")).collect()) == sorted(run(docs).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above, scan = plan[: plan.index("landed_details")].rsplit("\n", 1)
+    depth = scan.index("FileScan")
+    for line in reversed(above.splitlines()):  # the way up from the scan to the join
+        at = len(line) - len(line.lstrip(" :+-"))
+        if at < depth:
+            depth = at
+            assert "Exchange" not in line
+            if "LeftSemi" in line:
+                break
+    else:
+        raise AssertionError("no join above the documents")
