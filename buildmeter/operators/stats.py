@@ -124,23 +124,22 @@ def with_buckets(builds: DataFrame) -> DataFrame:
     )
 
 
-def _measure_aggregates(in_range: Column | None = None) -> list[Column]:
+def _measure_aggregates(in_range: Column, n: Column) -> list[Column]:
+    """Measures of rows that stand for ``n`` builds each."""
     r = F.col("result")
     d = F.col("duration_sec")
     ok = r == F.lit("SUCCESS")
-    ok_d = F.when(ok, d)
-    quantile_input = ok_d if in_range is None else F.when(ok & in_range, d)
     return [
-        F.count_if(ok).alias("success"),
-        F.count_if(r == F.lit("FAILURE")).alias("failure"),
-        F.count_if(r == F.lit("ABORTED")).alias("aborted"),
+        F.sum(F.when(ok, n)).alias("success"),
+        F.sum(F.when(r == F.lit("FAILURE"), n)).alias("failure"),
+        F.sum(F.when(r == F.lit("ABORTED"), n)).alias("aborted"),
         F.min(d).alias("_dmin"),
         F.max(d).alias("_dmax"),
-        F.sum(d).alias("_dsum"),
-        F.count(d).alias("_dcnt"),
-        F.sum(ok_d).alias("_ssum"),
-        F.count(ok_d).alias("_scnt"),
-        F.percentile(quantile_input, F.array(F.lit(0.5), F.lit(0.9))).alias("_sq"),
+        F.sum(d * n).alias("_dsum"),
+        F.sum(F.when(d.isNotNull(), n)).alias("_dcnt"),
+        F.sum(F.when(ok, d * n)).alias("_ssum"),
+        F.sum(F.when(ok & d.isNotNull(), n)).alias("_scnt"),
+        F.percentile(F.when(ok & in_range, d), F.array(F.lit(0.5), F.lit(0.9)), n).alias("_sq"),
     ]
 
 
@@ -183,6 +182,7 @@ def bucket_stats(
     width: str | Column = "day",
     range_start: Column | None = None,
     on_unknown: str = "drop",
+    weight: str | None = None,
 ) -> DataFrame:
     """Gap-free bucket statistics per group.
 
@@ -195,7 +195,8 @@ def bucket_stats(
     group.  ``None`` keeps every bucket of the grid.  ``width`` may also be
     a column of ``builds`` that is constant within a group (it must then be
     one of the ``by`` columns), so groups with different widths share one
-    pass.
+    pass.  ``weight`` names a column that tells how many builds a row stands for
+    (one without it); a row for none still counts for the grid.
 
     One pass over the builds: they are aggregated per group and bucket over
     all history (the exact percentiles only for buckets in range).  A window
@@ -221,9 +222,10 @@ def bucket_stats(
             "_in_range"
         ),
         (F.lit(None).cast("timestamp_ntz") if kept_from is None else kept_from).alias("_kept_from"),
+        (F.lit(1) if weight is None else F.col(weight)).cast("long").alias("_n"),
     )
     per_bucket = b.groupBy(*by, "bucket").agg(
-        *_measure_aggregates(F.col("_in_range")),
+        *_measure_aggregates(F.col("_in_range"), F.col("_n")),
         F.max("_in_range").alias("_in_range"),
         F.min("_kept_from").alias("_kept_from"),
     )
