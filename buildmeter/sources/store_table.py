@@ -61,7 +61,7 @@ def with_line_numbers(new_builds: DataFrame, records: DataFrame) -> DataFrame:
 
 def append_builds(new_builds: DataFrame, records: DataFrame, store_path: str) -> DataFrame:
     """Appends new builds to the store in record form and returns the lines
-    written.  The new lines are materialized once (a reliable checkpoint,
+    written.  Of ``records``, only the last ``line_no`` of each ``job`` counts.  The new lines are materialized once (a reliable checkpoint,
     which also cuts the lineage back to the documents); when there are none,
     nothing is written."""
     lines = with_line_numbers(new_builds, records).checkpoint(eager=True)
