@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from buildmeter.functions.columns import STORE_TIME_FORMAT
 from buildmeter.schemas import JSONL_RECORD_DDL
 
-_LINE_FIELDS = (
+LINE_FIELDS = (
     "number",
     "project",
     "branch",
@@ -41,7 +41,7 @@ def jsonl_lines(builds: DataFrame) -> DataFrame:
     explicit nulls, ``node`` written as ``slave``."""
     b = builds.withColumnRenamed("node", "slave")
     return b.select(
-        "job", "number", F.to_json(F.struct(*_LINE_FIELDS), _JSON_OPTIONS).alias("line")
+        "job", "number", F.to_json(F.struct(*LINE_FIELDS), _JSON_OPTIONS).alias("line")
     )
 
 
@@ -110,7 +110,7 @@ def read_jsonl_store(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    rest = [c for c in _LINE_FIELDS if c != "number"]
+    rest = [c for c in LINE_FIELDS if c != "number"]
     latest = positioned.groupBy("job", "number").agg(
         F.max_by(F.struct(*rest), F.struct("_file", "_block", "_row")).alias("_l")
     )
