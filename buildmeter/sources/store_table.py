@@ -30,14 +30,15 @@ def import_records(records: DataFrame, store_path: str) -> None:
     winners.select(*RECORD_COLUMNS).write.mode("errorifexists").partitionBy("job").parquet(store_path)
 
 
-def read_store(spark: SparkSession, store_path: str, with_file_time: bool = False) -> DataFrame:
+def read_store(spark: SparkSession, store_path: str, with_file: bool = False) -> DataFrame:
     """The store's record lines; a missing store is an empty table.
 
-    ``file_time`` is when a line's file was written; a filter on it skips files."""
+    ``with_file`` adds a line's ``file`` and when that was written, ``file_time``; a
+    filter on these skips files."""
     if not path_exists(spark, store_path):
-        return spark.createDataFrame([], ddl_schema(RECORD_DDL + (", file_time timestamp" if with_file_time else "")))
-    file_time = [F.col("_metadata.file_modification_time").alias("file_time")] if with_file_time else []
-    return spark.read.schema(ddl_schema(RECORD_DDL)).parquet(store_path).select(*RECORD_COLUMNS, *file_time)
+        return spark.createDataFrame([], ddl_schema(RECORD_DDL + (", file string, file_time timestamp" if with_file else "")))
+    file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("file_time")] if with_file else []
+    return spark.read.schema(ddl_schema(RECORD_DDL)).parquet(store_path).select(*RECORD_COLUMNS, *file)
 
 
 def with_line_numbers(new_builds: DataFrame, records: DataFrame) -> DataFrame:
