@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buildmeter.functions.columns import floor_div, ntz_literal, wall_clock
-from buildmeter.operators import history, ingest, report, stats, store
+from buildmeter.operators import history, ingest, report, sketches, stats, store
 from buildmeter.plans import collect
 from buildmeter.plans.publish import StoreLock
 from buildmeter.schemas import BUILD_COLUMNS
-from buildmeter.session import shared_work_dir
+from buildmeter.session import saved, shared_work_dir
 from buildmeter.sources import jsonl, tables
 from buildmeter.sources.documents import parse_details
 from buildmeter.sources.store_table import append_builds as append_to_store
@@ -126,6 +126,13 @@ def approx_success_duration_quantiles(spark, tables_dir):
     )
 
 
+def rolling_duration_quantiles(spark, tables_dir, days=28):
+    """Median and 90th percentile duration of the last ``days`` days, every day;
+    answered from a stored table of daily summaries."""
+    builds = _store(spark, tables_dir, ("job", "number", "result", "start_time", "duration_sec"))
+    return sketches.rolling_duration_quantiles(saved(sketches.daily_duration_sketches(builds), "daily-durations"), days)
+
+
 def node_failure_totals(spark, tables_dir, as_of=DAILY_AS_OF, range_hours=DAILY_RANGE_HOURS):
     return stats.range_totals(node_daily_stats(spark, tables_dir, as_of, range_hours))
 
@@ -169,6 +176,11 @@ def distinct_nodes(spark, tables_dir):
     return stats.distinct_nodes(_store(spark, tables_dir, ("job", "number", "node")))
 
 
+def shared_nodes(spark, tables_dir):
+    """Which jobs use the same build nodes."""
+    return sketches.shared_nodes(_store(spark, tables_dir, ("job", "number", "node")))
+
+
 # -- questions about the history ----------------------------------------------
 
 

@@ -412,6 +412,12 @@ from dr join newb using (job, number) left join firsts using (job, number)
 where dr.reason is not null
   and (ff is null or dr.fetched_at < ff or (dr.fetched_at = ff and dr.detail_id < fd))"""
 
+SHARED_NODES_SQL = f"""with {STORE_BUILDS_CTE}, used as (select distinct job, node from sb where node <> ''),
+sizes as (select job, count(*) as n from used group by job)
+select a.job as job_a, b.job as job_b, a.n as nodes_a, b.n as nodes_b,
+  (select count(*) from used x join used y using (node) where x.job = a.job and y.job = b.job) as shared
+from sizes a join sizes b on a.job < b.job"""
+
 # -- questions about the history ----------------------------------------------
 
 BREAKAGES_SQL = f"""with {STORE_BUILDS_CTE},
