@@ -178,12 +178,16 @@ def mixed_documents(
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     own = lambda i: (F.floor((F.col("first_word") + i) / block_words) - F.floor(F.col("first_word") / block_words) + 1).cast("int")
     part = F.array_join(F.filter(words, lambda w, i: F.element_at("copies", own(i)) >= F.col("turn")), "")
+    # Other columns travel in one, so that none is taken for a working column.
     mixed = (
         docs.where("text is not null")
+        .select(key, "text", F.struct(*docs.columns).alias("document"))
+        .withColumn("document", F.col("document").dropFields("text"))
         .join(taken, key)
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.array_max("copies").cast("int"))))
         .withColumn("text", F.when(F.array_min("copies") >= F.col("turn"), F.col("text")).otherwise(part))
     )
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
