@@ -4,8 +4,10 @@ Every stage takes the session, the documents its predecessor kept and the folder
 of tables.  ``run`` writes each stage's result to the session's shared folder, so
 a lost executor repeats part of one stage at most.
 
-Documents may repeat a ``doc_id`` or have none, so the stages tell rows apart by
-``row_key``, which the first one adds and the mix, where rows repeat, takes away.
+Documents may repeat a ``doc_id`` or have none, so the stages tell rows apart by a
+key of their own, which the first one adds and the mix, where rows repeat, takes away.
+Columns beyond those of ``documents`` pass through to the mix unchanged, whatever
+their names; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from buildmeter.llm import exact_duplicates, jobs, mixing, near_duplicates, piec
 from buildmeter.session import saved
 from buildmeter.sources.tables import read_table
 
+ROW_KEY = {"tells_rows_apart": True}
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = quality.fit_classifier(docs, read_table(spark, tables_dir, "labels"))
@@ -34,26 +38,34 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return mixing.mixed_documents(_keyed(docs), key="row_key").drop("row_key")
+    docs, key = _keyed(docs)
+    return mixing.mixed_documents(docs, key=key).drop(key)
 
 
 def piece_encodings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return pieces.encoded(docs, jobs.tokenizer_file(jobs.PIECE_MODEL, None))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key``, saved so that every later read sees the same keys."""
-    if "row_key" in docs.columns:
-        return docs
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells rows apart, and its name; saved, so that
+    every later read sees the same keys.
+
+    The column is known by its metadata, whatever other columns a table has."""
+    for field in docs.schema:
+        if field.metadata == ROW_KEY:
+            return docs, field.name
+    key, taken = "row_key", {name.lower() for name in docs.columns}
+    while key in taken:
+        key += "_"
+    return saved(docs.withColumn(key, F.monotonically_increasing_id().alias(key, metadata=ROW_KEY)), "keyed-documents"), key
 
 
 def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``decide`` keeps when ``row_key`` stands in for ``doc_id``."""
-    docs = _keyed(docs)
-    decisions = decide(docs.withColumn("doc_id", F.col("row_key")))
-    rejected = decisions.where("not kept").select(F.col("doc_id").alias("row_key"))
-    return docs.join(rejected, "row_key", "left_anti").select(docs.columns)
+    """The rows that ``decide`` keeps when their key stands in for ``doc_id``."""
+    docs, key = _keyed(docs)
+    decisions = decide(docs.withColumn("doc_id", F.col(key)))
+    rejected = decisions.where("not kept").select(F.col("doc_id").alias(key))
+    return docs.join(rejected, key, "left_anti").select(docs.columns)
 
 
 STAGES = [
