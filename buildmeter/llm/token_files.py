@@ -36,6 +36,18 @@ _NO_ID = np.iinfo(np.int64).min
 _WORDS_AT_ONCE = 500
 
 
+class Places(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = place = len(self)
+        return place
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
@@ -54,26 +66,30 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.places, self.ids, self.starts = {}, np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.places, self.ids = Places(), np.empty(0, np.uint32)
+        self.starts, self.sizes = np.empty((2, 0), np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start."""
-        if len(self.places) > self.most_words:
+        if len(self.places) > self.most_words or self.places.new:  # new words are left where encoding failed
             self._forget()
         words = [_words(t) if not self.special.search(t) else [t] for t in texts]
-        flat = [w for part in words for w in part]
-        new = [w for w in dict.fromkeys(flat) if w not in self.places]
-        if new:
-            new.sort(key=_stands_alone)
-            ids, ends = self._encode_words(new)
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.starts = np.append(self.starts, ends + self.starts[-1])
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        if self.places.new:
+            alone = np.fromiter(map(_stands_alone, self.places.new), bool, len(self.places.new))
+            order = np.argsort(alone, kind="stable")
+            ids, ends = self._encode_words([self.places.new[i] for i in order])
+            starts, sizes = np.empty((2, len(order)), np.int64)
+            sizes[order] = np.diff(ends, prepend=0)
+            starts[order] = ends - sizes[order] + len(self.ids)
+            self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
             self.ids = np.append(self.ids, ids)
-        at = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
-        sizes = self.starts[at + 1] - self.starts[at]
+            self.places.new = []
+        sizes = self.sizes[at]
         ends = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)]
-        return ids, ends[np.append(0, np.cumsum([len(w) for w in words]))]
+        return ids, ends[np.append(0, np.cumsum(counts))]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's ids end.
@@ -95,7 +111,8 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 
 _LONE = re.compile(" ?[^ ]+")
-_SPACES = re.compile(r" \s|\s | $")
+# A space next to white space or at the end; the search jumps from space to space.
+_SPACES = re.compile(r" (?:\s|$|(?<=\s ))")
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
 
 
