@@ -213,7 +213,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     earlier = Window.partitionBy(F.lit(0)).orderBy("first_id", "n_docs").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-    return placed.repartition("path").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of partitions, or adaptive execution would give all files to one task.
+    return placed.repartition(max(1, files.count()), "path").mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_digest(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
