@@ -189,6 +189,11 @@ def breakages(spark, tables_dir):
     return history.breakages(_store(spark, tables_dir, ("job", "number", "result", "start_time", "end_time", "node")))
 
 
+def suspect_nodes(spark, tables_dir):
+    """Build nodes that fail more often than their jobs explain."""
+    return history.suspect_nodes(_store(spark, tables_dir, ("job", "number", "result", "node")))
+
+
 def change_verdicts(spark, tables_dir):
     """Per code change, how many jobs it passes or fails, and its rechecks."""
     return history.change_verdicts(_store(spark, tables_dir, ("job", "number", "result", "change_id")))

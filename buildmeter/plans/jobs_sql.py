@@ -420,6 +420,13 @@ from sizes a join sizes b on a.job < b.job"""
 
 # -- questions about the history ----------------------------------------------
 
+SUSPECT_NODES_SQL = f"""with {STORE_BUILDS_CTE},
+rated as (select node, (result = 'FAILURE')::int as failed, avg((result = 'FAILURE')::int) over (partition by job) as rate
+          from sb where result in ('SUCCESS', 'FAILURE'))
+select node, count(*) as builds, sum(failed)::bigint as failures, sum(rate) as expected_failures,
+  case when sum(rate * (1 - rate)) > 0 then round((sum(failed) - sum(rate)) / sqrt(sum(rate * (1 - rate))), 2) else 0 end as deviation
+from rated group by node"""
+
 BREAKAGES_SQL = f"""with {STORE_BUILDS_CTE},
 r as (select *, count(*) filter (where result = 'SUCCESS') over (partition by job order by number) as spell
       from sb where result in ('SUCCESS', 'FAILURE')),

@@ -89,3 +89,10 @@ def test_one_job_run_can_stop_on_an_unknown_result(spark, scratch_dir):
     assert [r.success for r in collect.collect_and_report(*run).collect()] == [1]
     with pytest.raises(Exception, match="UNSTABLE.*build 1"):
         collect.collect_and_report(*run, on_unknown="error").collect()
+
+
+def test_suspect_nodes(spark):
+    # Job a fails half of its 8 builds, job b none of 2; node x has 4 builds of a, all failed.
+    rows = [("a", "x", "FAILURE")] * 4 + [("a", None, "SUCCESS")] * 4 + [("b", "y", "SUCCESS")] * 2 + [("b", "y", "ABORTED")]
+    got = {r.node: tuple(r)[1:] for r in history.suspect_nodes(spark.createDataFrame(rows, "job string, node string, result string")).collect()}
+    assert got == {"x": (4, 4, 2.0, 2.0), None: (4, 0, 2.0, -2.0), "y": (2, 0, 0.0, 0.0)}
