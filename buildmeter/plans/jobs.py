@@ -189,6 +189,12 @@ def breakages(spark, tables_dir):
     return history.breakages(_store(spark, tables_dir, ("job", "number", "result", "start_time", "end_time", "node")))
 
 
+def stuck_builds(spark, tables_dir):
+    """Builds last seen running for longer than their job normally takes."""
+    parsed = parse_details(tables.detail_docs(spark, tables_dir))
+    return history.stuck_builds(parsed, _store(spark, tables_dir, ("job", "number", "result", "duration_sec")))
+
+
 def suspect_nodes(spark, tables_dir):
     """Build nodes that fail more often than their jobs explain."""
     return history.suspect_nodes(_store(spark, tables_dir, ("job", "number", "result", "node")))

@@ -420,6 +420,14 @@ from sizes a join sizes b on a.job < b.job"""
 
 # -- questions about the history ----------------------------------------------
 
+STUCK_BUILDS_SQL = f"""with {STORE_BUILDS_CTE}, {_PARSE_DETAILS_CTE},
+latest as (select *, (epoch_us(fetched_at) - start_ms * 1000) // 1000000 as running_sec from dd where parsed
+           qualify row_number() over (partition by job, number order by fetched_at desc, detail_id desc) = 1),
+usual as (select job, quantile_cont(duration_sec, 0.9) as usual_sec from sb where result = 'SUCCESS' group by job)
+select job, number, built_on as node, make_timestamp(start_ms * 1000) as started_at, fetched_at as last_seen_at,
+  running_sec, usual_sec
+from latest join usual using (job) where building and running_sec > usual_sec"""
+
 SUSPECT_NODES_SQL = f"""with {STORE_BUILDS_CTE},
 rated as (select node, (result = 'FAILURE')::int as failed, avg((result = 'FAILURE')::int) over (partition by job) as rate
           from sb where result in ('SUCCESS', 'FAILURE'))

@@ -96,3 +96,19 @@ def test_suspect_nodes(spark):
     rows = [("a", "x", "FAILURE")] * 4 + [("a", None, "SUCCESS")] * 4 + [("b", "y", "SUCCESS")] * 2 + [("b", "y", "ABORTED")]
     got = {r.node: tuple(r)[1:] for r in history.suspect_nodes(spark.createDataFrame(rows, "job string, node string, result string")).collect()}
     assert got == {"x": (4, 4, 2.0, 2.0), None: (4, 0, 2.0, -2.0), "y": (2, 0, 0.0, 0.0)}
+
+
+def test_stuck_builds(spark):
+    at = lambda minute: dt.datetime(2024, 3, 1, 0, minute)
+    start = int(at(0).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    docs = [  # job, number, detail_id, fetched_at, parsed, building, start_ms, built_on
+        ("a", 1, 1, at(1), True, True, start, "x"), ("a", 1, 2, at(3), True, True, start + 1, "x"), ("a", 1, 3, at(9), False, None, None, None),
+        ("a", 2, 4, at(9), True, True, start, "x"), ("a", 2, 5, at(9), True, False, start, "x"),
+        ("a", 3, 6, at(2), True, True, start, ""), ("b", 1, 7, at(9), True, True, start, "x"), ("a", 4, 8, at(9), True, True, None, "x"),
+    ]
+    parsed = spark.createDataFrame(
+        docs, "job string, number long, detail_id long, fetched_at timestamp, parsed boolean, building boolean, start_ms long, built_on string"
+    )
+    builds = spark.createDataFrame([("a", "SUCCESS", 120)] * 3 + [("a", "FAILURE", 9000), ("b", "ABORTED", 1)], "job string, result string, duration_sec long")
+    got = [(r.job, r.number, r.node, r.running_sec, r.usual_sec) for r in history.stuck_builds(parsed, builds).collect()]
+    assert got == [("a", 1, "x", 179, 120.0)]
