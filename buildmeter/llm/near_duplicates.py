@@ -39,8 +39,9 @@ def signature(codes: np.ndarray) -> np.ndarray:
 
 
 def text_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``node`` (a 64-bit code of the
-    shingle set, null when it is empty) and the signature ``sig``."""
+    """Per row: ``doc_id``, ``text_code`` (a hash of the text), ``n_shingles``,
+    ``node`` (a 64-bit code of the shingle set, null when it is empty) and the
+    signature ``sig``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -56,9 +57,20 @@ def text_sets(docs: DataFrame, words: int) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "sig"])
             out["node"] = pd.array([r[1] for r in rows], "Int64")
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(object))
+            out.insert(1, "text_code", batch["text_code"])
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, node long, sig array<long>")
+    coded = docs.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
+    return coded.mapInPandas(run, "doc_id long, text_code long, n_shingles long, node long, sig array<long>")
+
+
+def texts_of(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(node, text)`` for ``holders(node, doc_id, text_code)``: the text of one
+    row with that id and code.  Equal texts without an id are looked up once."""
+    coded = docs.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
+    named = coded.join(holders, ["doc_id", "text_code"]).select("node", "text")
+    unnamed = coded.where("doc_id is null").select("text", "text_code").distinct()
+    return named.unionByName(unnamed.join(holders.where("doc_id is null"), "text_code").select("node", "text"))
 
 
 def chunk_keys(sig: Column) -> Column:
@@ -184,7 +196,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     take part, but never name a component.  Other columns are ignored."""
     rows = saved(text_sets(docs, words), "shingle-sets")
     nodes = saved(
-        rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig")),
+        rows.where("node is not null").groupBy("node").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")).alias("holder"), F.first("sig").alias("sig")
+        ).select("node", "holder.doc_id", "holder.text_code", "sig"),
         "signatures",
     )
     keyed = nodes.select("node", F.explode(chunk_keys(F.col("sig"))).alias("key"))
@@ -198,8 +212,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
         .join(sig("a"), "a").join(sig("b"), "b").where(close).select("a", "b"),
         "candidates",
     )
-    wanted = members.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    texts = saved(docs.select("doc_id", "text").join(wanted, "doc_id"), "candidate-texts")
+    wanted = members.select("node").distinct().join(nodes.select("node", "doc_id", "text_code"), "node")
+    texts = saved(texts_of(docs, wanted), "candidate-texts")
     links = saved(similar_pairs(first, texts, words, percent), "links")
 
     open_rows = _open_rows(members, nodes, links)

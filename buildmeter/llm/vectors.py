@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from buildmeter.llm.components import connected_components
 from buildmeter.session import saved
@@ -38,9 +39,8 @@ class MultiIndex:
             gaps = (part**2).sum(1)[:, None] - 2 * part @ book.T + (book**2).sum(1)
             order = np.argsort(gaps, axis=1, kind="stable")
             near.append((order, np.take_along_axis(gaps, order, 1)))
-        i, j = (x.ravel() for x in np.indices((k, k)))
-        reach = (i + 1) * (j + 1) <= self.visits
-        i, j = i[reach], j[reach]
+        wide = np.minimum(self.visits // np.arange(1, k + 1), k)
+        i, j = np.repeat(np.arange(k), wide), np.concatenate([np.arange(n) for n in wide])
         first = np.argsort(near[0][1][:, i] + near[1][1][:, j], axis=1, kind="stable")[:, : self.visits]
         return np.take_along_axis(near[0][0][:, i] * k + near[1][0][:, j], first, 1)
 
@@ -50,7 +50,7 @@ def fit_index(sample: np.ndarray, rows: int, similarity: float, recall: float) -
     number of visits is what finds ``recall`` of made-up neighbours that are just
     as similar as the threshold asks."""
     rng, width = np.random.default_rng(3), sample.shape[1]
-    k = int(min(max(2, np.ceil(np.sqrt(rows / CELL_ROWS))), len(sample)))
+    k = int(min(np.ceil(np.sqrt(rows / CELL_ROWS)), len(sample)))
     books = []
     for part in (sample[:, : width // 2], sample[:, width // 2 :]):
         book = part[rng.choice(len(part), k, replace=False)]
@@ -62,9 +62,17 @@ def fit_index(sample: np.ndarray, rows: int, similarity: float, recall: float) -
     away -= (away * sample).sum(1, keepdims=True) * sample
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
     others = similarity * sample + np.sqrt(1 - similarity**2) * away
-    every = MultiIndex((books[0], books[1]), k * k)
-    rank = np.argmax(every.nearest_cells(sample) == every.nearest_cells(others)[:, :1], axis=1)
-    return MultiIndex(every.books, int(np.quantile(rank, recall, method="higher")) + 1)
+    homes = MultiIndex((books[0], books[1]), 1).nearest_cells(others)[:, 0]
+    ranks = [_cells_within(vector, books, home) for vector, home in zip(sample, homes)]
+    return MultiIndex((books[0], books[1]), int(np.quantile(ranks, recall, method="higher")))
+
+
+def _cells_within(vector: np.ndarray, books: list[np.ndarray], cell: int) -> int:
+    """How many cells are as near to the vector as ``cell`` is, itself included."""
+    k, half = len(books[0]), books[0].shape[1]
+    a, b = (((part - book) ** 2).sum(1) for part, book in zip((vector[:half], vector[half:]), books))
+    reach = (a[cell // k] + b[cell % k]) * (1 + 1e-9) + 1e-12
+    return int(np.searchsorted(np.sort(b), reach - a, side="right").sum())
 
 
 def linked_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0.995, sample_rows: int = 10_000) -> DataFrame:
@@ -75,7 +83,8 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float =
     The index is fitted on at most ``sample_rows`` distinct vectors and holds
     them all.  Equal vectors are compared once.  Without a label, or with a null,
     non-finite or all-zero embedding, a vector has no links; vectors of different
-    lengths have none with each other."""
+    lengths have none with each other.  An empty table gives no rows; other columns
+    are ignored."""
     sound = (
         F.col("label").isNotNull() & F.col("vec_id").isNotNull()
         & F.exists("embedding", lambda x: x != 0)
@@ -86,40 +95,44 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float =
         rows.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("n")), "distinct-vectors"
     )
     width = nodes.agg(F.max(F.size("embedding"))).first()[0] or 0
-    unlinked = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    unlinked = rows.where(~F.coalesce(sound, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not width:
         return unlinked
     sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("embedding").toPandas()["embedding"]
     index = fit_index(_units(sample, width), nodes.count(), similarity, recall)
 
+    number = np.float32 if vectors.schema["embedding"].dataType.elementType == FloatType() else np.float64
+    label = vectors.schema["label"].dataType.simpleString()
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                units = _units(batch["embedding"], width)
-                cells = index.nearest_cells(units)
-                yield batch.drop(columns="embedding").assign(unit=[u.tobytes() for u in units], cells=list(cells))
+                cells = index.nearest_cells(_units(batch["embedding"], width))
+                values = [np.asarray(v, number).tobytes() for v in batch["embedding"]]
+                yield batch.drop(columns="embedding").assign(values=values, cells=list(cells), home=cells[:, 0])
 
     placed = saved(
         nodes.withColumn("size", F.size("embedding")).mapInPandas(
-            place, "label long, node long, n long, size int, unit binary, cells array<long>"
+            place, f"label {label}, node long, n long, size int, values binary, cells array<long>, home long"
         ),
         "placed-vectors",
     )
     key = ["label", "size", "cell"]
-    home = placed.withColumn("cell", F.col("cells")[0])
-    blocks = lambda part, name: (
+    # A vector visits many cells, so guests bring no more than the comparison needs.
+    blocks = lambda part, name, place: (
         part.join(part.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), key)
         .groupBy(*key, F.pmod(F.xxhash64("node"), "blocks").alias(f"{name}_block"))
-        .agg(F.collect_list(F.struct("node", "n", "unit", "cells")).alias(name))
+        .agg(F.collect_list(F.struct("node", "n", "values", place)).alias(name))
     )
-    pairs = blocks(home, "homes").join(blocks(placed.withColumn("cell", F.explode("cells")), "guests"), key)
+    visits = placed.select("label", "size", "node", "n", "values", "home", F.explode("cells").alias("cell"))
+    pairs = blocks(placed.withColumn("cell", F.col("home")), "homes", "cells").join(blocks(visits, "guests", "home"), key)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cell, homes, guests in zip(batch["cell"], batch["homes"], batch["guests"]):
-                yield _links(cell, pd.DataFrame(list(homes)), pd.DataFrame(list(guests)), similarity)
+            for homes, guests in zip(batch["homes"], batch["guests"]):
+                yield _links(pd.DataFrame(list(homes)), pd.DataFrame(list(guests)), number, similarity)
 
-    links = saved(pairs.select("cell", "homes", "guests").mapInPandas(compare, "node long, links long, root long"), "vector-links")
+    links = saved(pairs.select("homes", "guests").mapInPandas(compare, "node long, links long, root long"), "vector-links")
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     found = (
         nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -129,9 +142,7 @@ def linked_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float =
         )
     )
     linked = rows.where(sound).join(found, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).unionByName(
-        unlinked.join(rows.where(sound).select("vec_id"), "vec_id", "left_anti")
-    )
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).unionByName(unlinked)
 
 
 def _units(vectors: pd.Series, width: int) -> np.ndarray:
@@ -139,20 +150,24 @@ def _units(vectors: pd.Series, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width))
     for i, v in enumerate(vectors):
         out[i, : len(v)] = v
-    out /= np.abs(out).max(axis=1, keepdims=True)
-    return out / np.linalg.norm(out, axis=1, keepdims=True)
+    return _unit_rows(out)
+
+
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _links(cell: int, homes: pd.DataFrame, guests: pd.DataFrame, similarity: float) -> pd.DataFrame:
+def _links(homes: pd.DataFrame, guests: pd.DataFrame, number: type, similarity: float) -> pd.DataFrame:
     """Links between the vectors at home in a cell and its guests: per node their
     number and the smallest node they lead to within these blocks.
 
     Two vectors that visit each other's cells meet twice; the meeting where the
     guest has the smaller node counts."""
-    matrix = lambda part: np.frombuffer(b"".join(part["unit"]), float).reshape(len(part), -1)
+    matrix = lambda part: _unit_rows(np.frombuffer(b"".join(part["values"]), number).reshape(len(part), -1).astype(float))
     g, h = np.nonzero(matrix(guests) @ matrix(homes).T >= similarity)
     nodes_g, nodes_h = guests["node"].to_numpy()[g], homes["node"].to_numpy()[h]
-    guest_home = np.array([c[0] for c in guests["cells"]])[g]
+    guest_home = guests["home"].to_numpy()[g]
     twice = (np.stack(homes["cells"].to_numpy())[h] == guest_home[:, None]).any(axis=1)
     counts = (nodes_g != nodes_h) & (~twice | (nodes_g < nodes_h))
     g, h, nodes_g, nodes_h = g[counts], h[counts], nodes_g[counts], nodes_h[counts]

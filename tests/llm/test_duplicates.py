@@ -11,7 +11,7 @@ from buildmeter.llm.exact_duplicates import exact_duplicate_groups, quotient_fil
 from buildmeter.llm.jobs import documents_without_repeated_lines
 from buildmeter.llm.line_runs import without_repeated_runs
 from buildmeter.llm.near_duplicates import near_duplicate_groups
-from buildmeter.llm.vectors import linked_vectors
+from buildmeter.llm.vectors import CELL_ROWS, fit_index, linked_vectors
 
 DOCS = "doc_id long, text string, name string, key long, node string"
 
@@ -97,6 +97,32 @@ def test_vectors(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (sum(i in x for x in linked), root[i], root[i] == i)
 
 
+def test_vector_ids_of_several_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, None, 0), (2, [1.0, 0.01], 0), (2, [1.0, 0.01], 0), (3, [1.0, 0.0], None)]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links) for r in got) == [(1, 0), (1, 2), (2, 2), (2, 2), (3, 0)]
+
+
+def test_links_across_a_hundred_cells():
+    rng = np.random.default_rng(6)
+    sample = rng.normal(size=(3000, 32))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    index = fit_index(sample, 100 * CELL_ROWS, 0.93, 0.99)
+    other = sample + rng.normal(size=sample.shape) * 0.06
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = (sample * other).sum(1) >= 0.93
+    found = (index.nearest_cells(sample) == index.nearest_cells(other)[:, :1]).any(axis=1)
+    assert len(index.books[0]) == 10 and index.visits < 90 and near.sum() > 500 and found[near].mean() >= 0.98
+
+
+def test_links_through_rows_without_an_id(spark):
+    words = [f"w{i}" for i in range(40)]
+    text = lambda a, b: " ".join(words[a:b])
+    rows = [(1, text(0, 30)), (2, text(6, 36)), (None, text(3, 33)), (None, text(3, 33)), (2, "another text of six words")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got.collect()) == [(0, 26, 1), (0, 26, 1), (1, 26, 1), (2, 1, 2), (2, 26, 1)]
+
+
 def test_repeated_line_runs(spark):
     rng = random.Random(2)
     lines = [" ".join(["l%d" % i] * rng.choice([0, 1, 3, 6])) for i in range(12)]
