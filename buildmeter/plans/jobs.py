@@ -25,7 +25,7 @@ from buildmeter.session import saved, shared_work_dir
 from buildmeter.sources import jsonl, tables
 from buildmeter.sources.documents import parse_details
 from buildmeter.sources.store_table import append_builds as append_to_store
-from buildmeter.sources.store_table import import_records, read_store
+from buildmeter.sources.store_table import append_lines, import_records, read_store
 
 # Report time of the daily report over the stored history.
 DAILY_AS_OF = "2024-11-17 00:00:00"
@@ -222,6 +222,31 @@ def store_audit(spark, tables_dir):
     return history.store_audit(_store(spark, tables_dir, (*BUILD_COLUMNS, "line_no")), normalized_builds(spark, tables_dir))
 
 
+def collection_gaps(spark, tables_dir):
+    """Every stretch of build numbers the store lacks, and what can be restored."""
+    details = tables.detail_docs(spark, tables_dir)
+    known = history.known_numbers(
+        _store(spark, tables_dir, ("job", "number", "start_time")), listed_builds(spark, tables_dir), details, normalized_builds(spark, tables_dir)
+    )
+    return history.collection_gaps(saved(known, "known-numbers"))
+
+
+def change_lead_times(spark, tables_dir):
+    """How long code changes took from their first build through the gate."""
+    runs = ingest.earliest_admitted(_screened(spark, tables_dir)).withColumnRenamed("pipeline", "queue")
+    return history.change_lead_times(runs.join(tables.ci_jobs(spark, tables_dir).select("job"), "job"))
+
+
+def repair_projects(spark, tables_dir):
+    """Supersedes stored builds that inherited another build's project, in a copy
+    of the store; returns the lines appended."""
+    path = _working_store(spark, tables_dir)
+    with StoreLock(spark, path):
+        records = read_store(spark, path)
+        lines = history.corrected_projects(records, normalized_builds(spark, tables_dir))
+        return append_lines(lines, records, path).drop("line_no")
+
+
 # -- report datasets ----------------------------------------------------------
 
 

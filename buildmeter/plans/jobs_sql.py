@@ -490,6 +490,35 @@ from sb join nb using (job, number) join last using (job, number) where sb.{c} i
     for c in _AUDITED
 )
 
+COLLECTION_GAPS_SQL = f"""with {STORE_BUILDS_CTE}, {NORMALIZED_CTE},
+s as (select job, number, start_time, lead(number) over w as after, lead(start_time) over w as stored_after
+      from sb window w as (partition by job order by number)),
+g as (select job, number + 1 as first_number, after - 1 as last_number, start_time as stored_before, stored_after
+      from s where after > number + 1),
+listed as ({LISTED_BUILDS_SQL}),
+c as (select job, number, 'l' as kind from listed union select job, number, 'd' from detail_docs union select job, number, 'r' from nb)
+select g.job, first_number, last_number, last_number - first_number + 1 as missing, count(*) filter (where kind = 'l') as listed,
+  count(*) filter (where kind = 'd') as documented, count(*) filter (where kind = 'r') as restorable, stored_before, stored_after
+from g left join c on c.job = g.job and c.number between first_number and last_number group by all"""
+
+CHANGE_LEAD_TIMES_SQL = f"""with {_PARSE_DETAILS_CTE},
+r as (select dr.*, start_ms + duration_ms as end_ms, coalesce(pipeline = 'gate' and result in ('SUCCESS', 'FAILURE'), false) as gate
+      from dr join ci_jobs using (job) where reason is null
+      qualify row_number() over (partition by job, number order by fetched_at, detail_id) = 1),
+b as (select * from r where change_id is not null and start_ms is not null),
+f as (select * from b where gate qualify row_number() over (partition by change_id, job order by number desc) = 1),
+p as (select change_id, max(end_ms) as passed, arg_min(job, (-end_ms, job)) as last_job from f
+      group by change_id having bool_and(result = 'SUCCESS'))
+select change_id, make_timestamp(min(start_ms) * 1000) as started_at, make_timestamp(passed * 1000) as passed_at,
+  (passed - min(start_ms)) // 1000 as lead_sec, last_job, count(*) as builds,
+  count(*) filter (where gate and result = 'FAILURE') as gate_failures
+from b join p using (change_id) group by change_id, passed, last_job"""
+
+REPAIR_PROJECTS_SQL = f"""with {NORMALIZED_CTE},
+last as (select * from build_records qualify row_number() over (partition by job, number order by line_no desc) = 1)
+select last.* exclude (line_no) replace (nb.project as project) from last join nb using (job, number)
+where last.project is distinct from nb.project"""
+
 _ONE_JOB = "where job = 'gate-orbit-integration'"
 _ONE_JOB_CTE = (
     f"{_INCREMENT_CTE}, {STORE_BUILDS_CTE.replace('sb as (', 'sb_stored as (')},\n"

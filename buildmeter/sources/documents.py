@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from buildmeter.schemas import ACTION_DDL, ACTION_TEXTS_DDL, DETAIL_PAYLOAD_DDL, LISTING_PAYLOAD_DDL
 
 
+# The JSON types the collector can read in the fields of a build document.
+READABLE_TYPES = {
+    "result": ("string", "null"),
+    "duration": ("number",),
+    "timestamp": ("number",),
+    "builtOn": ("string", "null", "absent"),
+    "actions": ("array",),
+}
+
+
 def _parse(payload: Column, ddl: str) -> Column:
     wrapped = F.concat(F.lit('{"d":'), payload, F.lit(',"end":1}'))
     return F.from_json(wrapped, ddl, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
@@ -118,3 +128,39 @@ def parse_details(docs: DataFrame) -> DataFrame:
         F.when(actions.isNotNull(), F.try_element_at(actions, F.lit(2))["parameters"]).when(mixed, second).alias("params"),
         F.flatten(F.filter(lists, lambda p: p.isNotNull())).alias("all_params"),
     )
+
+
+def schema_drift(docs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per build server, document field and JSON type: how many documents have it,
+    since when, and whether the collector can read it (``expected``).
+
+    Counts each ``detail_id`` once, if its payload is one JSON object and its job is
+    among ``jobs``.  A missing field has the type ``absent``."""
+    ddl = f"d struct<{', '.join(f'{name}:variant' for name in READABLE_TYPES)}>, end int"
+    parsed = docs.select("detail_id", "job", "fetched_at", _parsed_once(_parse(F.col("payload"), ddl)).alias("_j"))
+    fields = F.array(
+        *[
+            F.struct(F.lit(name).alias("field"), _json_type(F.col("_j.d")[name]).alias("json_type"))
+            for name in READABLE_TYPES
+        ]
+    )
+    typed = parsed.where(_is_object(F.col("_j"))).select("detail_id", "job", "fetched_at", fields.alias("fields")).dropDuplicates(["detail_id"])
+    expected = F.lit(False)
+    for name, types in READABLE_TYPES.items():
+        expected = expected | ((F.col("field") == name) & F.col("json_type").isin(*types))
+    return (
+        typed.join(jobs.select("job", "server_url"), "job")
+        .select("server_url", "fetched_at", F.inline("fields"))
+        .groupBy("server_url", "field", "json_type")
+        .agg(F.count("*").alias("documents"), F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at"))
+        .withColumn("expected", expected)
+    )
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    named = F.when(value.isNull(), F.lit("absent"))
+    for variant, name in names.items():
+        named = named.when(kind == variant, F.lit(name))
+    return named.otherwise(F.lit("number"))

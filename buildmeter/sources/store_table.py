@@ -41,16 +41,16 @@ def read_store(spark: SparkSession, store_path: str, with_file: bool = False) ->
     return spark.read.schema(ddl_schema(RECORD_DDL)).parquet(store_path).select(*RECORD_COLUMNS, *file)
 
 
-def with_line_numbers(new_builds: DataFrame, records: DataFrame) -> DataFrame:
-    """Record lines for new builds, numbered after each job's existing lines.
+def with_line_numbers(new_lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Lines in record form, one per build, numbered after each job's existing ones.
 
     A job's new lines get ``last + 1 + (number - first new number)``: unique,
     larger than every existing line and ordered by build number, computed
     from two per-job aggregates instead of a window over the whole job.
     """
     last = records.groupBy("job").agg(F.max("line_no").alias("_last"))
-    first = new_builds.groupBy("job").agg(F.min("number").alias("_first"))
-    lines = to_record_form(new_builds).join(first, "job").join(last, "job", "left")
+    first = new_lines.groupBy("job").agg(F.min("number").alias("_first"))
+    lines = new_lines.join(first, "job").join(last, "job", "left")
     return lines.select(
         "job",
         (F.coalesce("_last", F.lit(0).cast("long")) + F.lit(1) + F.col("number") - F.col("_first")).alias(
@@ -62,10 +62,18 @@ def with_line_numbers(new_builds: DataFrame, records: DataFrame) -> DataFrame:
 
 def append_builds(new_builds: DataFrame, records: DataFrame, store_path: str) -> DataFrame:
     """Appends new builds to the store in record form and returns the lines
-    written.  Of ``records``, only the last ``line_no`` of each ``job`` counts.  The new lines are materialized once (a reliable checkpoint,
-    which also cuts the lineage back to the documents); when there are none,
-    nothing is written."""
-    lines = with_line_numbers(new_builds, records).checkpoint(eager=True)
+    written.  Of ``records``, only the last ``line_no`` of each ``job`` counts."""
+    return append_lines(to_record_form(new_builds), records, store_path)
+
+
+def append_lines(new_lines: DataFrame, records: DataFrame, store_path: str) -> DataFrame:
+    """Appends lines in record form, one per build, and returns them as written.
+
+    They are materialized once (a reliable checkpoint, which also cuts the lineage
+    back to the documents); when there are none, nothing is written.  Lines of
+    builds that the store has supersede the older ones: until the store is
+    compacted, it then has to be read with ``store_builds``."""
+    lines = with_line_numbers(new_lines, records).checkpoint(eager=True)
     if not lines.isEmpty():
         lines.write.mode("append").partitionBy("job").parquet(store_path)
     return lines

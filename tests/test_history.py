@@ -8,9 +8,11 @@ import json
 import pytest
 
 from buildmeter.operators import history, ingest
+from buildmeter.operators.store import store_builds
 from buildmeter.plans import collect
 from buildmeter.schemas import BUILD_DDL, RECORD_DDL
-from buildmeter.sources.store_table import import_records
+from buildmeter.sources.documents import schema_drift
+from buildmeter.sources.store_table import append_lines, import_records, read_store
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -112,3 +114,56 @@ def test_stuck_builds(spark):
     builds = spark.createDataFrame([("a", "SUCCESS", 120)] * 3 + [("a", "FAILURE", 9000), ("b", "ABORTED", 1)], "job string, result string, duration_sec long")
     got = [(r.job, r.number, r.node, r.running_sec, r.usual_sec) for r in history.stuck_builds(parsed, builds).collect()]
     assert got == [("a", 1, "x", 179, 120.0)]
+
+
+@pytest.mark.parametrize("span", [2, 5, 10_000])
+def test_gaps_cross_the_borders_of_spans(spark, span):
+    at = lambda n: T0 + dt.timedelta(hours=n)
+    stored = spark.createDataFrame([("j", n, at(n)) for n in (3, 4, 9, 5_000_000)] + [("k", 1, None)], "job string, number long, start_time timestamp_ntz")
+    keys = lambda rows: spark.createDataFrame(rows, "job string, number long")
+    known = history.known_numbers(stored, keys([("j", 1), ("j", 5), ("j", 8), ("j", 5), ("J", 6)]), keys([("j", 8), ("j", 9), ("j", 11)]), keys([("j", 11), ("k", 2)]))
+    assert sorted(tuple(r) for r in history.collection_gaps(known, span).collect()) == [
+        ("j", 5, 8, 4, 2, 1, 0, at(4), at(9)), ("j", 10, 4_999_999, 4_999_990, 0, 1, 1, at(9), at(5_000_000)),
+    ]
+
+
+def test_change_lead_times(spark):
+    runs = [  # job, number, change_id, queue, result, start_ms, duration_ms
+        ("a", 1, "x", "check", "FAILURE", 500, 100), ("a", 2, "x", "gate", "FAILURE", 1000, 9000), ("a", 3, "x", "gate", "SUCCESS", 2000, 3999),
+        ("a", 4, "x", "gate", "ABORTED", 3000, 9000), ("b", 1, "x", "gate", "SUCCESS", 2999, 3000), ("b", 2, "x", "gate", "FAILURE", None, 1),
+        ("a", 5, "y", "gate", "SUCCESS", 1, 1), ("b", 3, "y", "gate", "FAILURE", 1, 1), ("a", 6, "z", "check", "SUCCESS", 1, 1), ("a", 7, None, "gate", "SUCCESS", 1, 1),
+    ]
+    schema = "job string, number long, change_id string, queue string, result string, start_ms long, duration_ms long"
+    (row,) = history.change_lead_times(spark.createDataFrame(runs, schema)).collect()
+    assert (row.change_id, row.lead_sec, row.last_job, row.builds, row.gate_failures) == ("x", 5, "a", 5, 1)
+
+
+def test_corrected_projects_supersede_inherited_ones(spark, scratch_dir):
+    line = lambda number, line_no, project: ("j", line_no, number, project, None, None, None, "SUCCESS", "odd time", "", 1, "a", "gate")
+    import_records(spark.createDataFrame([line(1, 1, "p"), line(2, 2, "p"), line(3, 3, ""), line(4, 4, "q")], RECORD_DDL), f"{scratch_dir}/store")
+    landed = spark.createDataFrame([("j", 1, "p"), ("j", 2, None), ("j", 3, None)], "job string, number long, project string")
+
+    def repaired():
+        records = read_store(spark, f"{scratch_dir}/store")
+        return append_lines(history.corrected_projects(records, landed), records, f"{scratch_dir}/store").collect()
+
+    assert sorted((r.number, r.line_no, r.project, r.start_time) for r in repaired()) == [(2, 5, None, "odd time"), (3, 6, None, "odd time")]
+    assert repaired() == []
+    stored = store_builds(read_store(spark, f"{scratch_dir}/store"))
+    assert {r.number: r.project for r in stored.collect()} == {1: "p", 2: None, 3: None, 4: "q"}
+
+
+def test_schema_drift(spark):
+    payloads = [  # made up, with fields of odd types
+        '{"result":null,"duration":1.5,"timestamp":true,"builtOn":{"a":1},"actions":[1]}', '{"result":"X","duration":"7"}', '{"result":"X"', None, "[1]",
+    ]
+    rows = [(i, "j", T0 + dt.timedelta(days=i), p) for i, p in enumerate(payloads)]
+    rows += [rows[0], (9, "other", T0, "{}")]
+    docs = spark.createDataFrame(rows, "detail_id long, job string, fetched_at timestamp, payload string")
+    jobs = spark.createDataFrame([("j", "s")], "job string, server_url string")
+    got = {(r.field, r.json_type, r.documents, r.expected) for r in schema_drift(docs, jobs).collect()}
+    assert got == {
+        ("result", "null", 1, True), ("result", "string", 1, True), ("duration", "number", 1, True), ("duration", "string", 1, False),
+        ("timestamp", "boolean", 1, False), ("timestamp", "absent", 1, False), ("builtOn", "object", 1, False), ("builtOn", "absent", 1, True),
+        ("actions", "array", 1, True), ("actions", "absent", 1, False),
+    }
