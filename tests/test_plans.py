@@ -67,8 +67,27 @@ def test_bucketed_documents_are_joined_where_they_lie(spark):
         assert sorted(run(spark.table("landed_details")).collect()) == sorted(run(docs).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    above, scan = plan[: plan.index("landed_details")].rsplit("\n", 1)
-    depth = scan.index("FileScan")
+    _assert_joined_in_place(*plan[: plan.index("landed_details")].rsplit("\n", 1), "FileScan")
+
+
+def test_looking_builds_up_moves_no_payloads(spark):
+    listings = spark.createDataFrame([], "listing_id long, job string, fetched_at timestamp, payload string")
+    details = spark.createDataFrame([], "detail_id long, job string, number long, fetched_at timestamp, payload string")
+    stored = spark.createDataFrame([], "job string, number long")
+    jobs = spark.createDataFrame([], "job string, server_url string, review_url string, tz string, range_hours int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ingest.recover_skipped_builds(listings, details, stored, jobs))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Scan ExistingRDD[detail_id") == 1
+    _assert_joined_in_place(*plan[: plan.index("ExistingRDD[detail_id")].rsplit("\n", 1), "Scan")
+
+
+def _assert_joined_in_place(above, scan, node):
+    """No exchange between a scan and the semi-join above it."""
+    depth = scan.index(node)
     for line in reversed(above.splitlines()):  # the way up from the scan to the join
         at = len(line) - len(line.lstrip(" :+-"))
         if at < depth:
